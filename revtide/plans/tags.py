@@ -9,7 +9,6 @@ from revtide.functions.columns import weight
 from revtide.operators import tags as ops
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, next_day, read_table, resolve_day, stats_rows
 from revtide.schema import KEY, UNTAGGED_BUCKET, URL_STATS
-from revtide.sources.tables import TableStore
 from revtide.sources.url_stats import comparable, in_range, validate
 
 # White space in the Unicode sense, as a Java regular-expression class.
@@ -128,18 +127,6 @@ def save_tag_totals_job(spark: SparkSession, base_dir: str, start=None, end=None
     return ops.tag_totals(stats_rows(spark, base_dir, start, end), by=("date",)).select("tag", "date", "pi")
 
 
-def run_save_tag_totals(spark: SparkSession, store: TableStore, source: str, start=None, end=None, target: str = "tag_totals") -> str:
-    """Compute range totals from ``source`` and upsert them into ``target`` by ``(tag, date)``."""
-    from revtide.sources.upsert import upsert_rows
-
-    new = save_tag_totals_job(spark, source, start, end)
-    if store.exists(target):
-        merged = upsert_rows(store.read(target).select("tag", "date", "pi"), new, ["tag", "date"])
-    else:
-        merged = new
-    return store.write(target, merged)
-
-
 # Reference SQL (DuckDB) of the tag reports over every stored day, for the tests.
 _TAG_WEIGHTS_SQL = """
 tw AS (
