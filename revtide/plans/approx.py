@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 from revtide.operators.tags import tag_weights, tag_totals
 from revtide.plans.common import stats_rows
 
-# HyperLogLog++ relative standard deviation: about 0.4% at 2**16 registers,
-# so a 2% error bound is about five standard deviations away.
-DISTINCT_RSD = 0.005
-
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_urls_per_tag(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
-    """Estimated distinct urls per (date, tag); untagged rows count nowhere.
+    """Distinct urls per (date, tag); untagged rows count nowhere.
 
-    Each task keeps one HyperLogLog++ sketch per (date, tag); only sketches
-    are shuffled, whatever the number of urls.
+    The loaded statistics hold one row per (url, date) and each row's tags
+    are a set, so the urls carrying a tag on a date are exactly that date's
+    rows carrying it.  The count is therefore exact and costs one partially
+    aggregated counter per (date, tag); a distinct-count sketch would ship a
+    register array per group from every task and still only estimate.
     """
     rows = stats_rows(spark, base_dir, start, end)
-    per_tag = tag_weights(rows, keep=("url", "date"), untagged_weight=None)
-    return per_tag.groupBy("date", "tag").agg(
-        F.approx_count_distinct("url", rsd=DISTINCT_RSD).cast("double").alias("urls_estimate")
-    )
+    per_tag = tag_weights(rows, keep=("date",), untagged_weight=None)
+    return per_tag.groupBy("date", "tag").agg(F.count(F.lit(1)).cast("double").alias("urls_estimate"))
 
 
 def approx_weight_quantiles(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:

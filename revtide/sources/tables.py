@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.session import scratch_path
@@ -104,8 +104,11 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def small_side(spark: SparkSession, df: DataFrame, name: str, max_rows: int) -> DataFrame:
     """Materialize a derived table and mark it for broadcast if it is proven small.
 
-    The row count of the written table is checked; above ``max_rows`` the
+    The rows are counted while they are written; above ``max_rows`` the
     table is returned unmarked and the planner falls back to a shuffle join.
     """
-    m = materialize(spark, df, name)
-    return F.broadcast(m) if m.count() <= max_rows else m
+    path = scratch_path(spark, name)
+    seen = Observation(f"{name}_rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    m = spark.read.parquet(path)
+    return F.broadcast(m) if seen.get["rows"] <= max_rows else m
