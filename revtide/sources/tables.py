@@ -85,6 +85,16 @@ class TableStore:
         return path
 
 
+def read_source(spark: SparkSession, fmt: str = "parquet", path: str | None = None, **options) -> DataFrame:
+    """Read any Spark source (``format`` plus options), for tables kept outside a store.
+
+    The loaders take the result as it is, so a key-value store exposed
+    through a Spark connector can feed the same jobs.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    return reader.load(path) if path is not None else reader.load()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the store at ``base_dir``."""
     return TableStore(spark, base_dir).read(name)
