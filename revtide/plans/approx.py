@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.operators.tags import tag_weights, tag_totals
-from revtide.plans.common import stats_rows
+from revtide.plans.common import CLEAN_URL_STATS_SQL, stats_rows
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -75,3 +75,19 @@ def forecast_tag_totals(
     grid = grid.withColumn("dow", F.dayofweek("date"))
     out = grid.join(by_weekday, ["tag", "dow"], "left")
     return out.select("tag", "date", F.coalesce("pi_forecast", F.lit(0.0)).alias("pi_forecast"))
+
+
+# Reference SQL (DuckDB) of the exact reach counts and heavy hitters, for the tests.
+APPROX_DISTINCT_URLS_PER_TAG_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + """SELECT date, tag, CAST(count(DISTINCT url) AS DOUBLE) AS urls_estimate
+    FROM (SELECT url, date, unnest(tags) AS tag FROM clean) GROUP BY ALL"""
+)
+
+APPROX_TOP_URLS_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + """, u AS (SELECT url, sum(coalesce(CAST(pi AS DOUBLE), 0.0)) AS pi_estimate FROM clean GROUP BY url)
+    SELECT url, pi_estimate FROM u WHERE pi_estimate > 0.01 * (SELECT sum(pi_estimate) FROM u)"""
+)

@@ -113,3 +113,34 @@ SHARE_COUNT_COVERAGE_SQL = (
        sum(CASE WHEN list_contains(map_keys(counts), 'gp_shares') THEN 1 ELSE 0 END) / count(*) AS coverage
     FROM clean GROUP BY date"""
 )
+
+# Clean rows of any table shaped like url_stats, as relation c_<table>.
+CLEAN_TABLE_SQL = """
+n_{t} AS (
+  SELECT url, date, list_sort(list_distinct(coalesce(tags, []::VARCHAR[]))) AS tags,
+         coalesce(list_sort(map_entries(revs)), []) AS revs_e, rev, pic, pif, pi,
+         coalesce(list_sort(map_entries(counts)), []) AS counts_e
+  FROM {t}),
+d_{t} AS (SELECT DISTINCT * FROM n_{t}),
+c_{t} AS (SELECT d.* FROM d_{t} d JOIN (SELECT url, date FROM d_{t} GROUP BY ALL HAVING count(*) = 1) k
+          ON k.url = d.url AND k.date = d.date)
+"""
+
+ARCHIVE_DIFF_SQL = (
+    "WITH "
+    + CLEAN_TABLE_SQL.format(t="url_stats")
+    + ", "
+    + CLEAN_TABLE_SQL.format(t="stats_archive")
+    + """, j AS (
+      SELECT coalesce(l.url, r.url) AS url, coalesce(l.date, r.date) AS date, l.url IS NOT NULL AS in_l, r.url IS NOT NULL AS in_r,
+        list_filter(['counts', 'pi', 'pic', 'pif', 'rev', 'revs', 'tags'], lambda c:
+          (c = 'tags' AND l.tags IS DISTINCT FROM r.tags) OR (c = 'revs' AND l.revs_e IS DISTINCT FROM r.revs_e)
+          OR (c = 'rev' AND l.rev IS DISTINCT FROM r.rev) OR (c = 'pic' AND l.pic IS DISTINCT FROM r.pic)
+          OR (c = 'pif' AND l.pif IS DISTINCT FROM r.pif) OR (c = 'pi' AND l.pi IS DISTINCT FROM r.pi)
+          OR (c = 'counts' AND l.counts_e IS DISTINCT FROM r.counts_e)) AS ch
+      FROM c_url_stats l FULL JOIN c_stats_archive r ON l.url = r.url AND l.date = r.date)
+    SELECT url, date,
+      CASE WHEN NOT in_r THEN 'only_live' WHEN NOT in_l THEN 'only_archive' WHEN len(ch) = 0 THEN 'same' ELSE 'changed' END AS status,
+      CASE WHEN in_l AND in_r THEN ch ELSE []::VARCHAR[] END AS changed_columns
+    FROM j"""
+)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.plans.audit import CLEAN_TABLE_SQL
 from revtide.plans.common import day_rows, resolve_day, stats, stats_rows
 from revtide.schema import KEY, URL_STATS_COLUMNS
 from revtide.sources.tables import read_table
@@ -16,6 +17,7 @@ from revtide.sources.upsert import upsert_rows
 log = logging.getLogger(__name__)
 
 
+
 def copy_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive after copying every clean live row into it by key, archive-only keys kept."""
     source = stats(spark, base_dir).rows
@@ -72,3 +74,39 @@ def copy_any_table_job(
 ) -> DataFrame:
     """Copy table ``source`` into ``target`` by ``keys``, with the schema discovered at run time."""
     return copy_any_table(read_table(spark, base_dir, source), read_table(spark, base_dir, target), keys)
+
+
+# Reference SQL (DuckDB) of the copies, for the tests; both tables are read
+# with the clean-row definition of the monitoring queries.
+_COLS = "url, date, tags, map_from_entries(revs_e) AS revs, rev, pic, pif, pi, map_from_entries(counts_e) AS counts"
+
+COPY_TABLE_SQL = (
+    "WITH "
+    + CLEAN_TABLE_SQL.format(t="url_stats")
+    + ", "
+    + CLEAN_TABLE_SQL.format(t="stats_archive")
+    + " SELECT " + _COLS + " FROM c_url_stats UNION ALL SELECT " + _COLS + " FROM c_stats_archive a "
+    + "WHERE NOT EXISTS (SELECT 1 FROM c_url_stats s WHERE s.url = a.url AND s.date = a.date)"
+)
+
+COPY_RANGE_SQL = (
+    "WITH "
+    + CLEAN_TABLE_SQL.format(t="url_stats")
+    + ", "
+    + CLEAN_TABLE_SQL.format(t="stats_archive")
+    + " SELECT " + _COLS + " FROM c_stats_archive UNION ALL SELECT " + _COLS + " FROM c_url_stats a "
+    + "WHERE NOT EXISTS (SELECT 1 FROM c_stats_archive s WHERE s.url = a.url AND s.date = a.date)"
+)
+
+COPY_SAMPLE_SQL = (
+    "WITH "
+    + CLEAN_TABLE_SQL.format(t="url_stats")
+    + """ SELECT url, date, map_from_entries(counts_e) AS counts, tags FROM c_url_stats
+      WHERE date = (SELECT max(date) FROM url_stats) ORDER BY url LIMIT 10"""
+)
+
+COPY_ANY_TABLE_SQL = """
+SELECT * FROM url_stats
+UNION ALL
+SELECT * FROM stats_archive a WHERE NOT EXISTS (SELECT 1 FROM url_stats s WHERE s.url = a.url AND s.date = a.date)
+"""

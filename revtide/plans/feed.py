@@ -173,3 +173,100 @@ r AS (
   FROM g)
 SELECT url, date, written_at, reason, writes FROM r WHERE reason IS NOT NULL
 """
+
+
+def _merge_sql() -> str:
+    """Reference merge: per column, the values written at the column's latest write time."""
+    value = {
+        "tags": "list_sort(list_distinct(coalesce(tags, []::VARCHAR[])))",
+        "revs": "coalesce(list_sort(map_entries(revs)), [])",
+        "rev": "rev",
+        "pic": "pic",
+        "pif": "pif",
+        "pi": "pi",
+        "counts": "coalesce(list_sort(map_entries(counts)), [])",
+    }
+    stored = {"tags": "s.tags", "revs": "s.revs_e", "rev": "s.rev", "pic": "s.pic", "pif": "s.pif", "pi": "s.pi", "counts": "s.counts_e"}
+    empty = {"tags": "[]::VARCHAR[]", "revs": "[]", "counts": "[]"}
+    ctes = [
+        "w AS (SELECT url, date, written_at, written_columns, "
+        + ", ".join(f"{e} AS {c}" for c, e in value.items())
+        + " FROM stat_updates)"
+    ]
+    for c in value:
+        ctes.append(
+            f"l_{c} AS (SELECT url, date, max(written_at) AS ts FROM w WHERE list_contains(written_columns, '{c}') GROUP BY url, date)"
+        )
+        ctes.append(
+            f"v_{c} AS (SELECT w.url, w.date, any_value(w.{c}) AS v, count(DISTINCT [w.{c}]) AS n FROM w "
+            f"JOIN l_{c} l ON l.url = w.url AND l.date = w.date AND l.ts = w.written_at "
+            f"WHERE list_contains(w.written_columns, '{c}') GROUP BY w.url, w.date)"
+        )
+    ctes.append("bad AS (SELECT url, date FROM dist GROUP BY url, date HAVING count(*) > 1)")
+    ctes.append(
+        "tie AS (" + " UNION ".join(f"SELECT url, date FROM v_{c} WHERE n > 1" for c in value) + ")"
+    )
+    ctes.append("keys AS (SELECT url, date FROM w UNION SELECT url, date FROM clean)")
+    cols = []
+    for c in value:
+        old = f"coalesce({stored[c]}, {empty[c]})" if c in empty else stored[c]
+        cols.append(f"CASE WHEN t.url IS NULL AND v_{c}.url IS NOT NULL THEN v_{c}.v ELSE {old} END AS {c}_m")
+    joins = " ".join(f"LEFT JOIN v_{c} ON v_{c}.url = k.url AND v_{c}.date = k.date" for c in value)
+    ctes.append(
+        "merged AS (SELECT k.url, k.date, "
+        + ", ".join(cols)
+        + " FROM keys k LEFT JOIN clean s ON s.url = k.url AND s.date = k.date "
+        + "LEFT JOIN tie t ON t.url = k.url AND t.date = k.date "
+        + joins
+        + " WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.url = k.url AND b.date = k.date)"
+        + " AND (s.url IS NOT NULL OR t.url IS NULL))"
+    )
+    ctes.append(
+        "mclean AS (SELECT url, date, tags_m AS tags, revs_m AS revs_e, rev_m AS rev, pic_m AS pic, pif_m AS pif, "
+        "pi_m AS pi, counts_m AS counts_e, coalesce(CAST(pi_m AS DOUBLE) * pif_m, 0.0) AS w FROM merged)"
+    )
+    return "WITH " + CLEAN_URL_STATS_SQL + ", " + ", ".join(ctes) + " "
+
+
+MERGE_STAT_UPDATES_SQL = (
+    _merge_sql()
+    + """SELECT url, date, tags, map_from_entries(revs_e) AS revs, rev, pic, pif, pi, map_from_entries(counts_e) AS counts
+    FROM mclean"""
+)
+
+_TOTALS_OF = """
+{name} AS (
+  SELECT date, tag, sum(weight) AS pi FROM (
+    SELECT date, unnest(tags) AS tag, w AS weight FROM {src} WHERE len(tags) > 0
+    UNION ALL SELECT date, 'invalid', 1.0 FROM {src} WHERE len(tags) = 0) GROUP BY ALL)
+"""
+
+LATE_WRITE_TOTAL_CHANGES_SQL = (
+    _merge_sql()
+    + ", "
+    + _TOTALS_OF.format(name="tb", src="clean")
+    + ", "
+    + _TOTALS_OF.format(name="ta", src="mclean")
+    + """SELECT coalesce(b.date, a.date) AS date, coalesce(b.tag, a.tag) AS tag,
+       coalesce(b.pi, 0.0) AS before, coalesce(a.pi, 0.0) AS after
+    FROM tb b FULL JOIN ta a ON a.date = b.date AND a.tag = b.tag
+    WHERE abs(coalesce(b.pi, 0.0) - coalesce(a.pi, 0.0))
+          > 1e-9 * greatest(1.0, abs(coalesce(b.pi, 0.0)), abs(coalesce(a.pi, 0.0)))"""
+)
+
+
+def _backfill_sql() -> str:
+    from revtide.plans.revenue import _split_sql
+
+    return (
+        _merge_sql()
+        + """, late AS (SELECT DISTINCT date FROM stat_updates
+               WHERE written_at > (SELECT CAST(max(date) + INTERVAL 1 DAY AS TIMESTAMPTZ) FROM stat_updates)),
+        scope AS (SELECT * FROM mclean WHERE date IN (SELECT date FROM late)),
+        tot AS (SELECT date, tag, sum(w) AS total FROM (SELECT date, unnest(tags) AS tag, w FROM scope) GROUP BY ALL), """
+        + _split_sql("scope", "tot")
+        + "SELECT url, date, revs, rev FROM split"
+    )
+
+
+BACKFILL_LATE_DAYS_SQL = _backfill_sql()

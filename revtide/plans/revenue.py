@@ -367,3 +367,123 @@ CAMPAIGN_DAILY_SPEND_SQL = (
        LEFT JOIN tot t ON t.date = d.date AND t.ord = c.ord
        LEFT JOIN spend s ON s.date = d.date AND s.ord = c.ord"""
 )
+
+
+def _split_sql(scope: str, totals: str, budget: str = "c.budget", zero_share: str = "0.0") -> str:
+    """Reference split over relation ``scope`` with totals relation ``totals`` (keys date, tag)."""
+    return (
+        """
+hit AS (
+  SELECT r.url, r.date, c.ord, c.name, c.tag, 'cp_' || c.name AS k,
+         CASE WHEN t.total = 0 THEN """
+        + zero_share
+        + """ ELSE r.w / t.total * """
+        + budget
+        + """ END AS v
+  FROM """
+        + scope
+        + """ r
+  JOIN campaigns c ON list_contains(r.tags, c.tag)
+  JOIN """
+        + totals
+        + """ t ON t.date = r.date AND t.tag = c.tag),
+paid AS (SELECT url, date, k, arg_max(name, ord) AS name, arg_max(v, ord) AS v FROM hit GROUP BY url, date, k),
+old AS (SELECT url, date, unnest(revs_e) AS e FROM """
+        + scope
+        + """),
+ent AS (
+  SELECT o.url, o.date, o.e.key AS k, o.e.value AS v FROM old o
+  WHERE NOT EXISTS (SELECT 1 FROM paid p WHERE p.url = o.url AND p.date = o.date AND p.k = o.e.key)
+  UNION ALL SELECT url, date, k, v FROM paid),
+agg AS (SELECT url, date, list(struct_pack(key := k, value := v) ORDER BY k) AS es FROM ent GROUP BY ALL),
+split AS (
+  SELECT r.url, r.date, map_from_entries(coalesce(a.es, [])) AS revs, coalesce(a.es, []) AS es,
+         coalesce(list_reduce(list_transform(a.es, lambda e: coalesce(e.value, 0.0)), lambda x, y: x + y, 0.0), 0.0) AS rev
+  FROM """
+        + scope
+        + """ r LEFT JOIN agg a ON a.url = r.url AND a.date = r.date)
+"""
+    )
+
+
+_DAY_TOTALS_SQL = "tot AS (SELECT date, tag, sum(w) AS total FROM (SELECT date, unnest(tags) AS tag, w FROM scope) GROUP BY ALL)"
+
+_RANGE_PREFIX = "WITH " + CLEAN_URL_STATS_SQL + ", scope AS (SELECT * FROM clean), " + _DAY_TOTALS_SQL + ", "
+
+RANGE_REVENUE_COMPAT_SQL = (
+    _RANGE_PREFIX
+    + _split_sql("scope", "tot", "CAST(CAST(c.budget AS FLOAT) AS DOUBLE)", "CAST('NaN' AS DOUBLE)")
+    + """, m AS (SELECT url, date, revs,
+         CASE WHEN isnan(rev) THEN 0 ELSE CAST(floor(rev * 1000000 + 0.5) AS BIGINT) END AS m FROM split)
+    SELECT url, date, revs, CAST(m - 4294967296 * floor((m + 2147483648) / 4294967296) AS INTEGER) AS rev FROM m"""
+)
+
+UNDATED_REVENUE_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + """, scope AS (SELECT * FROM clean),
+    tot AS (SELECT d.date, x.tag, x.total FROM (SELECT DISTINCT date FROM scope) d,
+            (SELECT tag, sum(w) AS total FROM (SELECT unnest(tags) AS tag, w FROM scope) GROUP BY tag) x), """
+    + _split_sql("scope", "tot")
+    + "SELECT url, date, revs, rev FROM split"
+)
+
+SUPPLIED_TOTALS_REVENUE_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + """, scope AS (SELECT * FROM clean WHERE date = (SELECT max(date) FROM url_stats)),
+    tot AS (SELECT date, tag, pi AS total FROM tag_totals WHERE pi IS NOT NULL), """
+    + _split_sql("scope", "tot")
+    + "SELECT url, date, revs, rev FROM split"
+)
+
+CAMPAIGN_MATCHES_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + """SELECT r.url, r.date, c.ord, c.name, c.tag FROM clean r JOIN campaigns c ON list_contains(r.tags, c.tag)
+    UNION ALL
+    SELECT r.url, r.date, NULL, NULL, NULL FROM clean r
+    WHERE NOT EXISTS (SELECT 1 FROM campaigns c WHERE list_contains(r.tags, c.tag))"""
+)
+
+CAMPAIGN_URL_PAYOUTS_SQL = (
+    _RANGE_PREFIX
+    + _split_sql("scope", "tot")
+    + "SELECT name, url, count(*) AS days, sum(v) AS payout FROM paid GROUP BY name, url"
+)
+
+STALE_CAMPAIGN_ENTRIES_SQL = (
+    _RANGE_PREFIX
+    + _split_sql("scope", "tot")
+    + """, e AS (SELECT url, date, unnest(es) AS kv FROM split)
+    SELECT e.url, e.date, e.kv.key AS entry, e.kv.value AS value FROM e
+    WHERE starts_with(e.kv.key, 'cp_')
+      AND NOT EXISTS (SELECT 1 FROM hit h WHERE h.url = e.url AND h.date = e.date AND h.k = e.kv.key)"""
+)
+
+REVENUE_BY_SOURCE_SQL = (
+    _RANGE_PREFIX
+    + _split_sql("scope", "tot")
+    + """, e AS (SELECT date, unnest(es) AS kv FROM split)
+    SELECT date, kv.key AS source, coalesce(sum(kv.value), 0.0) AS amount, count(*) AS rows FROM e GROUP BY ALL"""
+)
+
+REVENUE_RERUN_DIFF_SQL = (
+    "WITH "
+    + CLEAN_URL_STATS_SQL
+    + ", scope AS (SELECT * FROM clean WHERE date = (SELECT max(date) FROM url_stats)), "
+    + _DAY_TOTALS_SQL
+    + ", "
+    + _split_sql("scope", "tot")
+    + """, o AS (SELECT url, date, unnest(revs_e) AS kv FROM scope),
+    n AS (SELECT url, date, unnest(es) AS kv FROM split),
+    ch AS (
+      SELECT coalesce(o.url, n.url) AS url, coalesce(o.date, n.date) AS date, coalesce(o.kv.key, n.kv.key) AS k
+      FROM o FULL JOIN n ON o.url = n.url AND o.date = n.date AND o.kv.key = n.kv.key
+      WHERE o.kv IS NULL OR n.kv IS NULL OR o.kv.value IS DISTINCT FROM n.kv.value),
+    lst AS (SELECT url, date, list(k ORDER BY k) AS ks FROM ch GROUP BY ALL)
+    SELECT s.url, s.date, s.rev AS old_rev, p.rev AS new_rev, coalesce(l.ks, []) AS changed_entries
+    FROM scope s JOIN split p ON p.url = s.url AND p.date = s.date
+    LEFT JOIN lst l ON l.url = s.url AND l.date = s.date
+    WHERE l.url IS NOT NULL OR s.rev IS DISTINCT FROM p.rev"""
+)

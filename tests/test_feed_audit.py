@@ -129,3 +129,21 @@ def test_archive_diff_statuses(spark):
     assert set(counts) <= {"only_live", "only_archive", "same", "changed"}
     assert d.where((F.col("status") != "changed") & (F.size("changed_columns") > 0)).count() == 0
     assert d.where((F.col("status") == "changed") & (F.size("changed_columns") == 0)).count() == 0
+
+
+MORE = [
+    (feed.merge_stat_updates, feed.MERGE_STAT_UPDATES_SQL),
+    (feed.late_write_total_changes, feed.LATE_WRITE_TOTAL_CHANGES_SQL),
+    (feed.backfill_late_days_job, feed.BACKFILL_LATE_DAYS_SQL),
+    (audit.archive_diff, audit.ARCHIVE_DIFF_SQL),
+    (copy.copy_table_job, copy.COPY_TABLE_SQL),
+    (copy.copy_range_job, copy.COPY_RANGE_SQL),
+    (copy.copy_sample_job, copy.COPY_SAMPLE_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_reference_sql(spark, sf, query, sql):
+    base = data_dir(sf)
+    assert_same(query(spark, base), duck(base), sql, query.__name__)

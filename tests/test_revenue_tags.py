@@ -40,3 +40,22 @@ CASES = [
 def test_matches_reference_sql(spark, sf, query, sql):
     base = data_dir(sf)
     assert_same(query(spark, base), duck(base), sql, query.__name__)
+
+
+MORE = [
+    (revenue.range_revenue_compat_job, revenue.RANGE_REVENUE_COMPAT_SQL),
+    (revenue.undated_revenue_job, revenue.UNDATED_REVENUE_SQL),
+    (revenue.supplied_totals_revenue_job, revenue.SUPPLIED_TOTALS_REVENUE_SQL),
+    (revenue.campaign_matches, revenue.CAMPAIGN_MATCHES_SQL),
+    (revenue.campaign_url_payouts, revenue.CAMPAIGN_URL_PAYOUTS_SQL),
+    (revenue.stale_campaign_entries, revenue.STALE_CAMPAIGN_ENTRIES_SQL),
+    (revenue.revenue_by_source, revenue.REVENUE_BY_SOURCE_SQL),
+    (revenue.revenue_rerun_diff, revenue.REVENUE_RERUN_DIFF_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_reference_sql(spark, sf, query, sql):
+    base = data_dir(sf)
+    assert_same(query(spark, base), duck(base), sql, query.__name__)
