@@ -21,9 +21,17 @@ from revtide.operators.allocation import (
 )
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, day_rows, next_day, read_table, resolve_day, stats, stats_rows
 from revtide.schema import CAMPAIGN_PREFIX, KEY
+from revtide.sources.tables import small_side
 from revtide.sources.url_stats import in_range
 
 
+# Campaigns a report may list; the campaign table is configuration, not data.
+MAX_CAMPAIGNS = 100_000
+
+# (date, campaign tag) totals above which they are joined by shuffle instead of broadcast.
+MAX_BROADCAST_TOTALS = 5_000_000
+
+
 class MissingTotalsError(RuntimeError):
     """A supplied daily total needed by the budget split is absent or null."""
 
@@ -120,16 +128,15 @@ def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=Non
     """Per (date, campaign): rows reached, their weight and the budget spent."""
     rows = stats_rows(spark, base_dir, start, end)
     camp = campaign_table(campaigns(spark, base_dir))
-    totals = campaign_tag_totals(rows, camp, ("date",))
+    totals = campaign_tag_totals(rows, camp, ("date",)).join(camp, "tag").select("date", "tag", "ord", "total", "budget")
+    totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)
     exploded = rows.select("date", F.explode("tags").alias("tag"), weight().alias("w"))
-    per_row = exploded.join(totals, ["date", "tag"]).join(camp, "tag")
-    spent = per_row.groupBy("date", "ord").agg(
-        F.sum(F.when(F.col("total") == 0, F.lit(0.0)).otherwise(F.col("w") / F.col("total") * F.col("budget"))).alias("spent")
+    share = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(F.col("w") / F.col("total") * F.col("budget"))
+    reach = exploded.join(totals, ["date", "tag"]).groupBy("date", "ord").agg(
+        F.count(F.lit(1)).alias("matched_rows"), F.sum("w").alias("total_weight"), F.sum(share).alias("spent")
     )
-    days = rows.select("date").distinct()
-    grid = _days_by_campaign(days, camp)
-    reach = totals.join(camp, "tag").select("date", "ord", F.col("rows").alias("matched_rows"), F.col("total").alias("total_weight"))
-    res = grid.join(reach, ["date", "ord"], "left").join(spent, ["date", "ord"], "left")
+    grid = campaign_grid(spark, rows.select("date").distinct(), campaigns(spark, base_dir))
+    res = grid.join(reach, ["date", "ord"], "left")
     return res.select(
         "date",
         "ord",
@@ -140,15 +147,32 @@ def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=Non
     )
 
 
-def _days_by_campaign(days: DataFrame, camp: DataFrame) -> DataFrame:
-    """Every (date, campaign) pair: each date row carries the campaign list and explodes it.
+def campaign_grid(spark: SparkSession, days: DataFrame, campaigns_df: DataFrame) -> DataFrame:
+    """Every (date, campaign) pair: each date row expands the campaign list in place.
 
-    Both sides are small (days of the range, campaigns); the campaign list is
-    one aggregated row that joins to each date through a constant key.
+    The campaign list is configuration: it is read once, under an explicit
+    row bound, and inlined as a literal array, so the grid needs no join.
     """
-    listed = camp.agg(F.collect_list(F.struct("ord", "name", "tag", "budget")).alias("_c")).withColumn("_k", F.lit(1))
-    g = days.withColumn("_k", F.lit(1)).join(listed, "_k").select("date", F.explode("_c").alias("c"))
-    return g.select("date", "c.ord", "c.name", "c.tag", "c.budget")
+    listed = campaign_table(campaigns_df).orderBy("ord").limit(MAX_CAMPAIGNS + 1).collect()
+    if len(listed) > MAX_CAMPAIGNS:
+        raise ValueError(f"more than {MAX_CAMPAIGNS} campaigns; report them per campaign batch")
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(c["ord"]).cast("bigint").alias("ord"),
+                F.lit(c["name"]).cast("string").alias("name"),
+                F.lit(c["tag"]).cast("string").alias("tag"),
+                F.lit(c["budget"]).cast("double").alias("budget"),
+            )
+            for c in listed
+        ]
+    )
+    if not listed:
+        return days.select("date").where(F.lit(False)).select(
+            "date", F.lit(None).cast("bigint").alias("ord"), F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("double").alias("budget"),
+        )
+    return days.select("date", F.inline(items))
 
 
 def unspent_budgets(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
@@ -156,7 +180,8 @@ def unspent_budgets(spark: SparkSession, base_dir: str, start=None, end=None) ->
     rows = stats_rows(spark, base_dir, start, end)
     camp = campaign_table(campaigns(spark, base_dir))
     totals = campaign_tag_totals(rows, camp, ("date",)).select("date", "tag", "total")
-    grid = _days_by_campaign(rows.select("date").distinct(), camp)
+    totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)
+    grid = campaign_grid(spark, rows.select("date").distinct(), campaigns(spark, base_dir))
     j = grid.join(totals, ["date", "tag"], "left")
     reason = F.when(F.col("total").isNull(), F.lit("no_rows")).when(F.col("total") == 0, F.lit("zero_weight"))
     return j.select("date", "ord", "name", "budget", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -9,8 +9,12 @@ from revtide.functions.columns import weight
 from revtide.operators import tags as ops
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, next_day, read_table, resolve_day, stats_rows
 from revtide.schema import KEY, UNTAGGED_BUCKET, URL_STATS
+from revtide.sources.tables import small_side
 from revtide.sources.url_stats import comparable, in_range, validate
 
+# (date, tag) totals above which the totals are joined by shuffle instead of broadcast.
+MAX_BROADCAST_TOTALS = 5_000_000
+
 # White space in the Unicode sense, as a Java regular-expression class.
 _SPACE = r"[\s\p{IsWhite_Space}]"
 
@@ -53,8 +57,9 @@ def tag_weight_shares(spark: SparkSession, base_dir: str, start=None, end=None)
     rows = stats_rows(spark, base_dir, start, end)
     per_tag = ops.tag_weights(rows, keep=KEY, untagged_weight=None)
     totals = per_tag.groupBy("date", "tag").agg(F.sum("weight").alias("day_total"))
-    # The totals are joined back by equi-join; adaptive execution splits the
-    # partitions of very popular tags, so no (date, tag) lands in one task whole.
+    # One total per (date, tag): written, size-checked and broadcast, so the
+    # per-tag rows are not shuffled and a popular tag never lands in one task.
+    totals = small_side(spark, totals, "day-tag-totals", MAX_BROADCAST_TOTALS)
     j = per_tag.join(totals, ["date", "tag"])
     share = F.when(F.col("day_total") == 0, F.lit(0.0)).otherwise(F.col("weight") / F.col("day_total"))
     return j.select("url", "date", "tag", "weight", "day_total", share.alias("share"))

@@ -111,14 +111,38 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def small_side(spark: SparkSession, df: DataFrame, name: str, max_rows: int) -> DataFrame:
+# Written size up to which a derived table is broadcast when the session sets no threshold.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_limit_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    try:
+        n = int(str(raw).strip().lower().rstrip("b"))
+    except (TypeError, ValueError):
+        n = DEFAULT_BROADCAST_BYTES
+    return n if n > 0 else 0
+
+
+def written_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def small_side(spark: SparkSession, df: DataFrame, name: str, max_rows: int, max_bytes: int | None = None) -> DataFrame:
     """Materialize a derived table and mark it for broadcast if it is proven small.
 
-    The rows are counted while they are written; above ``max_rows`` the
-    table is returned unmarked and the planner falls back to a shuffle join.
+    The rows are counted while they are written and the written size is read
+    back; only when both are within bounds (``max_bytes`` defaults to the
+    session's broadcast threshold) is the table marked for broadcast.
+    Otherwise it is returned unmarked and the planner joins by shuffle, with
+    adaptive execution splitting skewed partitions.
     """
     path = scratch_path(spark, name)
     seen = Observation(f"{name}_rows")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     m = spark.read.parquet(path)
-    return F.broadcast(m) if seen.get["rows"] <= max_rows else m
+    limit = broadcast_limit_bytes(spark) if max_bytes is None else max_bytes
+    small = seen.get["rows"] <= max_rows and written_bytes(spark, path) <= limit
+    return F.broadcast(m) if small else m
