@@ -144,3 +144,36 @@ ARCHIVE_DIFF_SQL = (
       CASE WHEN in_l AND in_r THEN ch ELSE []::VARCHAR[] END AS changed_columns
     FROM j"""
 )
+
+
+def canonical_url(url: str = "url"):
+    """A page's address without scheme, query string, fragment or trailing ``/``, host in lower case.
+
+    Paths keep their case: servers may treat ``/A`` and ``/a`` as different pages.
+    """
+    no_scheme = F.regexp_replace(F.col(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://", "")
+    no_query = F.regexp_replace(no_scheme, r"[?#].*$", "")
+    host = F.lower(F.regexp_extract(no_query, r"^([^/]*)", 1))
+    path = F.regexp_replace(F.regexp_extract(no_query, r"^[^/]*(/.*)?$", 1), r"/+$", "")
+    return F.concat(host, path)
+
+
+def url_variants_of(rows: DataFrame) -> DataFrame:
+    """Urls of ``rows`` whose page also appears under another spelling, with rows and impressions.
+
+    Rows are first summed per url (partial aggregation), so a page with very
+    many rows costs one row per task before spellings are grouped.
+    """
+    per_url = rows.groupBy("url").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce(F.col("pi").cast("bigint"), F.lit(0))).alias("pi")
+    ).withColumn("canonical", canonical_url("url"))
+    spellings = per_url.groupBy("canonical").agg(F.count(F.lit(1)).alias("variants"))
+    out = per_url.join(spellings.where(F.col("variants") > 1), "canonical")
+    return out.select("canonical", "url", "variants", "rows", "pi")
+
+
+def url_variants(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Pages whose traffic is split across spellings of their address (case, scheme, ``/``, query)."""
+    from revtide.sources.url_stats import in_range
+
+    return url_variants_of(in_range(stats(spark, base_dir).rows, start, end))

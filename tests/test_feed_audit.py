@@ -147,3 +147,36 @@ MORE = [
 def test_more_match_reference_sql(spark, sf, query, sql):
     base = data_dir(sf)
     assert_same(query(spark, base), duck(base), sql, query.__name__)
+
+
+def test_url_variants_against_python(spark):
+    import re
+
+    # made-up addresses for the test, several spellings of the same pages
+    urls = [
+        "https://www.example.test/news/a", "http://www.example.test/news/a/", "https://WWW.EXAMPLE.TEST/news/a?ref=x",
+        "https://www.example.test/news/A", "https://www.example.test/", "http://www.example.test",
+        "https://other.test/p#frag", "https://other.test/p", "https://solo.test/only", "weird-no-scheme/x/",
+        "weird-no-scheme/x",
+    ]
+    rows = [(u, D + dt.timedelta(days=i % 3), None, None, None, None, 1.0, (i * 7) % 5 or None, None) for i, u in enumerate(urls * 2)]
+    df = _stats(spark, rows)
+
+    def canon(u):
+        u = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://", "", u)
+        u = re.sub(r"[?#].*$", "", u, flags=re.S)
+        host, sep, rest = u.partition("/")
+        return host.lower() + re.sub(r"/+$", "", sep + rest)
+
+    per_url = {}
+    for u, _d, *_rest in rows:
+        pi = _rest[5] or 0
+        c, n, t = per_url.get(u, (canon(u), 0, 0))
+        per_url[u] = (c, n + 1, t + pi)
+    counts = {}
+    for c, _n, _t in per_url.values():
+        counts[c] = counts.get(c, 0) + 1
+    want = {(c, u, counts[c], n, t) for u, (c, n, t) in per_url.items() if counts[c] > 1}
+    got = {tuple(r) for r in audit.url_variants_of(df).collect()}
+    assert want and got == want
+    assert audit.url_variants(spark, data_dir("odd")).columns == ["canonical", "url", "variants", "rows", "pi"]
