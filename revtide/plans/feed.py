@@ -13,7 +13,7 @@ from revtide.operators.allocation import allocate
 from revtide.operators.tags import tag_totals
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, stats
 from revtide.schema import KEY, VALUE_COLUMNS
-from revtide.sources.tables import read_table, small_side
+from revtide.sources.tables import materialize, read_table, small_side
 
 # Dates above which the set of late dates is joined by shuffle instead of broadcast.
 MAX_BROADCAST_DATES = 1_000_000
@@ -114,9 +114,12 @@ def late_dates(spark: SparkSession, base_dir: str, cutoff: dt.datetime) -> DataF
 def backfill_late_days_job(spark: SparkSession, base_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge the feed, then redo the budget split of every date written after ``cutoff``."""
     c = default_cutoff(spark, base_dir) if cutoff is None else cutoff
-    merged = merge_stat_updates(spark, base_dir)
     dates = small_side(spark, late_dates(spark, base_dir, c), "late_dates", MAX_BROADCAST_DATES)
-    rows = merged.join(dates, "date", "left_semi")
+    # The merge is written once to the scratch folder: the split reads its
+    # rows twice (totals, then shares), and recomputing would repeat both
+    # of the merge's shuffles.
+    merged = materialize(spark, merge_stat_updates(spark, base_dir).join(dates, "date", "left_semi"), "merged")
+    rows = merged
     out = allocate(spark, rows, campaigns(spark, base_dir), by=("date",))
     return out.select("url", "date", "revs", "rev")
 

@@ -95,9 +95,24 @@ def read_source(spark: SparkSession, fmt: str = "parquet", path: str | None = No
     return reader.load(path) if path is not None else reader.load()
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is the smallest unit a scan can split, so a small
+    table written as one row group is read by one task and everything up to
+    the first shuffle would run on one core.  Such scans are redistributed
+    round-robin; scans that already have enough partitions - any large
+    table - are returned unchanged.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of the store at ``base_dir``."""
-    return TableStore(spark, base_dir).read(name)
+    """Read table ``name`` of the store at ``base_dir``, spread over the cores if it scans narrow."""
+    return spread(spark, TableStore(spark, base_dir).read(name))
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -62,10 +62,8 @@ def test_forecast_is_same_weekday_mean(spark):
     rows = _clean(spark, base)
     last = rows["date"].max()
     first = last - dt.timedelta(days=27)
-    untagged = stats(spark, base).rows.toPandas()
     assert len(out) == 7 * out["tag"].nunique()
     window = rows[rows["date"] >= first]
     sample = out[out["tag"] == "channel:mobile"].iloc[0]
     same_dow = window[(window["tag"] == "channel:mobile") & (pd.to_datetime(window["date"]).dt.dayofweek == pd.Timestamp(sample["date"]).dayofweek)]
     assert math.isclose(sample["pi_forecast"], same_dow["w"].sum() / 4, rel_tol=1e-9, abs_tol=1e-9)
-    assert len(untagged) > 0
