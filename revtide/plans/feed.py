@@ -12,7 +12,7 @@ from revtide.operators import feed as ops
 from revtide.operators.allocation import allocate
 from revtide.operators.tags import tag_totals
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, stats
-from revtide.schema import KEY, VALUE_COLUMNS
+from revtide.schema import VALUE_COLUMNS
 from revtide.sources.tables import materialize, read_table, small_side
 
 # Dates above which the set of late dates is joined by shuffle instead of broadcast.
