@@ -6,7 +6,8 @@ only the listed columns of the keys concerned; rows of other days pass
 through without a shuffle.  A new version becomes current only after it is
 fully written, so a failed run leaves every table as it was.
 
-Each job returns a small summary dict of what it wrote.
+Each job returns a small summary dict of what it wrote.  Intermediate tables
+a job writes to the scratch folder are removed when it finishes.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from revtide.functions.columns import micros
 from revtide.operators import feed as feed_ops
-from revtide.operators.allocation import allocate
+from revtide.operators.allocation import allocate, compat_rev
 from revtide.operators.tags import tag_totals
 from revtide.plans.common import as_date, next_day
 from revtide.plans.enrich import enrich, latest_outcomes
 from revtide.plans.revenue import MissingTotalsError
+from revtide.session import scratch_scope
 from revtide.schema import KEY, SHARE_RESPONSES, URL_STATS, URL_STATS_COLUMNS, VALUE_COLUMNS
 from revtide.sources.tables import TableStore, materialize, small_side
 from revtide.sources.upsert import upsert_columns, upsert_rows
@@ -31,6 +33,18 @@ from revtide.sources.url_stats import in_range, load_url_stats, quarantined_rows
 
 log = logging.getLogger(__name__)
 
+
+def _scoped(job):
+    """Run ``job`` inside a scratch scope, so its intermediate folders are removed afterwards."""
+    import functools
+
+    @functools.wraps(job)
+    def run(spark, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
 PARTITION = ["date"]
 MAX_BROADCAST_DATES = 1_000_000
 
@@ -70,6 +84,7 @@ def _store_revenue(store, target, updates, columns, start, end):
     return store.write(target, merged, partition_by=PARTITION)
 
 
+@_scoped
 def run_daily_revenue(spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
     """Split one day's budgets and upsert ``revs`` and ``rev`` into ``table``."""
     d = as_date(day)
@@ -80,6 +95,7 @@ def run_daily_revenue(spark: SparkSession, store: TableStore, day, table: str =
     return {"table": table, "version": version, "quarantined": q}
 
 
+@_scoped
 def run_range_revenue(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
     """Split each day of ``[start, end)``; upsert ``revs``, ``rev`` and ``rev_micros`` (added if absent)."""
     raw, loaded = _load(spark, store, table, start, end)
@@ -90,6 +106,7 @@ def run_range_revenue(spark: SparkSession, store: TableStore, start, end, table:
     return {"table": table, "version": version, "quarantined": q}
 
 
+@_scoped
 def run_supplied_totals_revenue(
     spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns", totals: str = "tag_totals"
 ) -> dict:
@@ -112,6 +129,7 @@ def run_supplied_totals_revenue(
     return {"table": table, "version": version, "quarantined": q}
 
 
+@_scoped
 def run_undated_revenue(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
     """Split each budget once over ``[start, end)`` and upsert ``revs`` and ``rev``."""
     raw, loaded = _load(spark, store, table, start, end)
@@ -121,6 +139,7 @@ def run_undated_revenue(spark: SparkSession, store: TableStore, start, end, tabl
     return {"table": table, "version": version, "quarantined": q}
 
 
+@_scoped
 def run_save_tag_totals(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", target: str = "tag_totals") -> dict:
     """Upsert ``(tag, date, pi)`` totals of ``[start, end)`` into ``target``, keeping its other keys."""
     _, loaded = _load(spark, store, table, start, end)
@@ -132,6 +151,7 @@ def run_save_tag_totals(spark: SparkSession, store: TableStore, start, end, tabl
     return {"table": target, "version": store.write(target, merged)}
 
 
+@_scoped
 def run_merge_stat_updates(spark: SparkSession, store: TableStore, table: str = "url_stats", feed: str = "stat_updates") -> dict:
     """Apply the whole feed to ``table``; tied writes and rows of conflicting stored keys are quarantined.
 
@@ -155,6 +175,7 @@ def run_merge_stat_updates(spark: SparkSession, store: TableStore, table: str =
     return {"table": table, "version": version, "quarantined": q, "tied_writes": n_tied}
 
 
+@_scoped
 def run_backfill_late_days(
     spark: SparkSession, store: TableStore, cutoff: dt.datetime, table: str = "url_stats", feed: str = "stat_updates", campaigns: str = "campaigns"
 ) -> dict:
@@ -179,6 +200,7 @@ def run_backfill_late_days(
     return {"table": table, "version": version, "merged": merged["version"], "dates": dates.count()}
 
 
+@_scoped
 def run_copy_table(spark: SparkSession, store: TableStore, source: str = "url_stats", target: str = "stats_archive") -> dict:
     """Copy every clean source row into ``target`` by key; target-only keys stay."""
     raw_s, src = _load(spark, store, source)
@@ -188,6 +210,7 @@ def run_copy_table(spark: SparkSession, store: TableStore, source: str = "url_st
     return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
 
 
+@_scoped
 def run_copy_range(spark: SparkSession, store: TableStore, start, end, source: str = "stats_archive", target: str = "url_stats") -> dict:
     """Restore archived rows of ``[start, end)`` into ``target`` by key, other days untouched."""
     raw_s, src = _load(spark, store, source, start, end)
@@ -197,6 +220,7 @@ def run_copy_range(spark: SparkSession, store: TableStore, start, end, source: s
     return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
 
 
+@_scoped
 def run_copy_sample(spark: SparkSession, store: TableStore, day, n: int = 10, source: str = "url_stats", target: str = "url_stats") -> dict:
     """Copy the ``n`` smallest urls of a day (url, date, counts, tags) into ``target`` by key."""
     d = as_date(day)
@@ -208,6 +232,7 @@ def run_copy_sample(spark: SparkSession, store: TableStore, day, n: int = 10, so
     return {"table": target, "version": store.write(target, merged, partition_by=PARTITION), "rows": taken}
 
 
+@_scoped
 def run_enrich_shares(
     spark: SparkSession,
     store: TableStore,
@@ -245,3 +270,33 @@ def run_enrich_shares(
     enriched = materialize(spark, enrich(loaded.rows, counts), "enriched")
     merged = upsert_columns(store.read(table), enriched, KEY, ["counts", "tags"], scope=_scope(s, e))
     return {"table": table, "version": store.write(table, merged, partition_by=PARTITION), "enriched": enriched.count()}
+
+
+@_scoped
+def run_load_url_stats(spark: SparkSession, store: TableStore, table: str = "url_stats", target: str | None = None) -> dict:
+    """Write the clean statistics (one row per key) and quarantine every row of a conflicting key."""
+    raw, loaded = _load(spark, store, table)
+    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
+    out = target or f"{table}_clean"
+    return {"table": out, "version": store.write(out, loaded.rows, partition_by=PARTITION), "quarantined": q}
+
+
+@_scoped
+def run_invalid_update_writes(spark: SparkSession, store: TableStore, feed: str = "stat_updates") -> dict:
+    """Write the distinct feed writes that cannot be applied, with their reason, to ``<feed>_invalid``."""
+    from revtide.plans.feed import invalid_update_writes
+
+    bad = invalid_update_writes(spark, store.root)
+    return {"table": f"{feed}_invalid", "version": store.write(f"{feed}_invalid", bad)}
+
+
+@_scoped
+def run_range_revenue_compat(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+    """The historic range split: upsert ``revs`` and ``rev`` as wrapped 32-bit millionths."""
+    raw, loaded = _load(spark, store, table, start, end)
+    split = allocate(spark, loaded.rows, store.read(campaigns), by=("date",), compat=True)
+    rev_type = store.read(table).schema["rev"].dataType
+    split = split.select("url", "date", "revs", compat_rev("rev").cast(rev_type).alias("rev"))
+    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
+    version = _store_revenue(store, table, split, ["revs", "rev"], start, end)
+    return {"table": table, "version": version, "quarantined": q}

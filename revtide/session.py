@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,38 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
 
 
+_scopes = threading.local()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the scratch root for one intermediate table."""
-    return f"{scratch_root(spark)}/{SCRATCH_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/{SCRATCH_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+    for made in getattr(_scopes, "stack", []):
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, when the block ends, the scratch folders created inside it.
+
+    Only folders this process created through :func:`scratch_path` during
+    the block are removed, and only after the block finished; DataFrames
+    that read them must not be used afterwards.
+    """
+    made: list[str] = []
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)

@@ -90,3 +90,31 @@ def test_copy_table_then_enrich_reuses_lookups(spark, store):
     assert r1["enriched"] == r2["enriched"] > 0
     tagged = store.read("url_stats").where(F.array_contains("tags", "gpenriched:v3") & (F.col("date") == day))
     assert tagged.count() >= r1["enriched"]
+
+
+def test_load_invalid_and_compat_jobs(spark, store):
+    r = jobs.run_load_url_stats(spark, store)
+    clean = store.read("url_stats_clean")
+    assert clean.count() == clean.select("url", "date").distinct().count()
+    assert r["quarantined"] == store.read("url_stats_quarantine").count() > 0
+    jobs.run_invalid_update_writes(spark, store)
+    assert store.exists("stat_updates_invalid")
+    s, e = dt.date(2025, 10, 1), dt.date(2025, 10, 3)
+    jobs.run_range_revenue_compat(spark, store, s, e)
+    inside = store.read("url_stats").where((F.col("date") >= s) & (F.col("date") < e))
+    set_aside = store.read("url_stats_quarantine").select("url", "date").distinct()
+    split = inside.join(set_aside, ["url", "date"], "left_anti")
+    assert split.count() > 0
+    assert split.where(F.col("rev") != F.floor("rev")).count() == 0
+
+
+def test_jobs_remove_their_scratch_folders(spark, store):
+    from revtide.session import scratch_root
+
+    root = f"{scratch_root(spark)}/revtide"
+    import os
+
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    jobs.run_daily_revenue(spark, store, dt.date(2025, 10, 5))
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert after <= before
