@@ -78,12 +78,23 @@ def _quarantine(store: TableStore, name: str, raw: DataFrame, loaded) -> int:
     return n
 
 
-def _store_revenue(store, target, updates, columns, start, end):
+def _store_upsert(store, target, updates, columns, start=None, end=None):
+    """Upsert ``columns`` of ``updates`` into ``target`` for the dates of ``[start, end)``.
+
+    An in-place partitioned table has only the touched date partitions
+    rewritten; a versioned table gets a new full version.
+    """
     current = store.read(target)
+    if store.is_in_place(target):
+        rows = upsert_columns(current, updates, KEY, columns, scope=_scope(start, end), scoped_only=True)
+        return store.replace_partitions(target, rows, PARTITION)
     merged = upsert_columns(current, updates, KEY, columns, scope=_scope(start, end))
     return store.write(target, merged, partition_by=PARTITION)
 
 
+_store_revenue = _store_upsert
+
+
 @_scoped
 def run_daily_revenue(spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
     """Split one day's budgets and upsert ``revs`` and ``rev`` into ``table``."""
@@ -170,8 +181,15 @@ def run_merge_stat_updates(spark: SparkSession, store: TableStore, table: str =
     # Written as an upsert of the value columns: keys set aside keep their
     # stored rows untouched (a rerun sets them aside again), and columns
     # other jobs added, such as rev_micros, are kept.
-    updated = upsert_columns(raw, merged, KEY, VALUE_COLUMNS)
-    version = store.write(table, updated, partition_by=PARTITION)
+    if store.is_in_place(table):
+        # only the dates the feed wrote to are rewritten
+        dates = small_side(spark, cells.select("date").distinct(), "feed-dates", MAX_BROADCAST_DATES)
+        touched = raw.join(dates, "date", "left_semi")
+        rows = upsert_columns(touched, merged.join(dates, "date", "left_semi"), KEY, VALUE_COLUMNS)
+        version = store.replace_partitions(table, rows, PARTITION)
+    else:
+        updated = upsert_columns(raw, merged, KEY, VALUE_COLUMNS)
+        version = store.write(table, updated, partition_by=PARTITION)
     return {"table": table, "version": version, "quarantined": q, "tied_writes": n_tied}
 
 
@@ -194,9 +212,11 @@ def run_backfill_late_days(
     split = materialize(spark, split, "backfill-split")
     current = store.read(table)
     touched = current.join(dates, "date", "left_semi")
-    others = current.join(dates, "date", "left_anti")
-    updated = upsert_columns(touched, split, KEY, ["revs", "rev"]).unionByName(others)
-    version = store.write(table, updated, partition_by=PARTITION)
+    rows = upsert_columns(touched, split, KEY, ["revs", "rev"])
+    if store.is_in_place(table):
+        version = store.replace_partitions(table, rows, PARTITION)
+    else:
+        version = store.write(table, rows.unionByName(current.join(dates, "date", "left_anti")), partition_by=PARTITION)
     return {"table": table, "version": version, "merged": merged["version"], "dates": dates.count()}
 
 
@@ -207,6 +227,8 @@ def run_copy_table(spark: SparkSession, store: TableStore, source: str = "url_st
     raw_t, tgt = _load(spark, store, target)
     q = _quarantine(store, f"{source}_quarantine", raw_s, src) + _quarantine(store, f"{target}_quarantine", raw_t, tgt)
     out = upsert_rows(tgt.rows, src.rows, KEY).select(*URL_STATS_COLUMNS)
+    if store.is_in_place(target):
+        return {"table": target, "version": store.replace_partitions(target, out, PARTITION), "quarantined": q}
     return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
 
 
@@ -215,8 +237,11 @@ def run_copy_range(spark: SparkSession, store: TableStore, start, end, source: s
     """Restore archived rows of ``[start, end)`` into ``target`` by key, other days untouched."""
     raw_s, src = _load(spark, store, source, start, end)
     current = validate(store.read(target), URL_STATS)
-    out = upsert_rows(current, src.rows, KEY, scope=_scope(start, end))
     q = _quarantine(store, f"{source}_quarantine", raw_s, src)
+    if store.is_in_place(target):
+        rows = upsert_rows(current, src.rows, KEY, scope=_scope(start, end), scoped_only=True)
+        return {"table": target, "version": store.replace_partitions(target, rows, PARTITION), "quarantined": q}
+    out = upsert_rows(current, src.rows, KEY, scope=_scope(start, end))
     return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
 
 
@@ -228,8 +253,8 @@ def run_copy_sample(spark: SparkSession, store: TableStore, day, n: int = 10, so
     sample = materialize(spark, loaded.rows.orderBy("url").limit(n).select("url", "date", "counts", "tags"), "sample")
     taken = sample.count()
     log.info("copy sample of %s: %d rows selected", d, taken)
-    merged = upsert_columns(store.read(target), sample, KEY, ["counts", "tags"], scope=_scope(d, next_day(d)))
-    return {"table": target, "version": store.write(target, merged, partition_by=PARTITION), "rows": taken}
+    version = _store_upsert(store, target, sample, ["counts", "tags"], d, next_day(d))
+    return {"table": target, "version": version, "rows": taken}
 
 
 @_scoped
@@ -268,8 +293,8 @@ def run_enrich_shares(
     store.write(f"{lookups}_failed", current.where(F.col("outcome") == "failed").select("url"))
     counts = current.where(F.col("outcome") == "count").select("url", "share_count")
     enriched = materialize(spark, enrich(loaded.rows, counts), "enriched")
-    merged = upsert_columns(store.read(table), enriched, KEY, ["counts", "tags"], scope=_scope(s, e))
-    return {"table": table, "version": store.write(table, merged, partition_by=PARTITION), "enriched": enriched.count()}
+    version = _store_upsert(store, table, enriched, ["counts", "tags"], s, e)
+    return {"table": table, "version": version, "enriched": enriched.count()}
 
 
 @_scoped

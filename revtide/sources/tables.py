@@ -22,6 +22,8 @@ from revtide.session import scratch_path
 
 VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
+# Marks a table kept as one folder of date partitions, replaced partition by partition.
+IN_PLACE_MARKER = "_PARTITIONED_IN_PLACE"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -74,6 +76,42 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} not found under {self.root}")
         return self.spark.read.parquet(loc)
 
+    def is_in_place(self, name: str) -> bool:
+        """True when ``name`` is kept as one folder of partitions, replaced partition by partition."""
+        return not self._versions(name) and path_exists(self.spark, f"{self.root}/{name}/{IN_PLACE_MARKER}")
+
+    def create_in_place(self, name: str, df: DataFrame, partition_by: Sequence[str] = ("date",)) -> str:
+        """Write ``df`` as a partitioned table whose partitions later runs replace one by one.
+
+        Suited to large tables where a run touches a few days: a run rewrites
+        those days only, instead of writing a whole new version.
+        """
+        path = f"{self.root}/{name}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        fs, p = _hadoop_path(self.spark, f"{path}/{IN_PLACE_MARKER}")
+        fs.create(p, True).close()
+        return path
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ("date",)) -> str:
+        """Replace the partitions of an in-place table that ``rows`` cover with exactly ``rows``.
+
+        ``rows`` must hold every row of each partition it touches.  They are
+        first written to the shared scratch folder, so the table is no longer
+        read when its partitions are swapped; Spark's dynamic partition
+        overwrite then stages the new files and swaps in only the touched
+        partitions at job commit.  A failure before the commit leaves the
+        table as it was.
+        """
+        staged = materialize(self.spark, rows, f"{name}-partitions")
+        path = f"{self.root}/{name}"
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+        return path
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the new current version of ``name`` and return its folder."""
         stamp = f"{int(time.time() * 1000):013d}"

@@ -27,6 +27,7 @@ def upsert_columns(
     keys: Sequence[str],
     columns: Sequence[str],
     scope: Column | None = None,
+    scoped_only: bool = False,
 ) -> DataFrame:
     """Set ``columns`` of ``target`` from ``updates`` by ``keys``; insert new keys.
 
@@ -34,7 +35,8 @@ def upsert_columns(
     with null (a presence flag decides, not ``coalesce``).  Unlisted columns
     keep their value, or are null for a new key.  A listed column the target
     lacks is added.  ``scope``, a predicate that every update row satisfies,
-    limits the join to the target rows it selects.
+    limits the join to the target rows it selects; with ``scoped_only`` only
+    those rows (updated) are returned, for replacing their partitions.
     """
     keys = list(keys)
     columns = [c for c in columns if c not in keys]
@@ -53,7 +55,7 @@ def upsert_columns(
         else:
             exprs.append(F.col(c))
     merged = j.select(*exprs)
-    if untouched is None:
+    if untouched is None or scoped_only:
         return merged
     for c in columns:
         if c not in target_cols:
@@ -61,9 +63,11 @@ def upsert_columns(
     return merged.unionByName(untouched.select(*out_cols))
 
 
-def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], scope: Column | None = None) -> DataFrame:
+def upsert_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], scope: Column | None = None, scoped_only: bool = False
+) -> DataFrame:
     """Replace target rows whole by the source row of their key; keep target-only keys."""
     touched, untouched = _split(target, scope)
     kept = touched.join(source.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(source.select(*target.columns))
-    return merged if untouched is None else merged.unionByName(untouched)
+    return merged if untouched is None or scoped_only else merged.unionByName(untouched)

@@ -118,3 +118,32 @@ def test_jobs_remove_their_scratch_folders(spark, store):
     jobs.run_daily_revenue(spark, store, dt.date(2025, 10, 5))
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert after <= before
+
+
+def test_in_place_table_rewrites_only_touched_days(spark, store, tmp_path):
+    import os
+
+    src = store.read("url_stats")
+    store.create_in_place("live", src)
+    root = f"{store.root}/live"
+    day = dt.date(2025, 10, 5)
+    other = f"{root}/date=2025-10-06"
+    stamp = {f: os.path.getmtime(os.path.join(other, f)) for f in os.listdir(other)}
+    before = _snapshot(store.read("live").where(F.col("date") != day))
+    jobs.run_daily_revenue(spark, store, day, table="live")
+    assert store.is_in_place("live")
+    assert {f: os.path.getmtime(os.path.join(other, f)) for f in os.listdir(other)} == stamp
+    assert _snapshot(store.read("live").where(F.col("date") != day)) == before
+    expected = {(r["url"], r["rev"]) for r in revenue.daily_revenue_job(spark, store.root, day).collect()}
+    got = {(r["url"], r["rev"]) for r in store.read("live").where(F.col("date") == day).collect()}
+    assert expected <= got
+    assert store.read("live").where(F.col("date") == day).count() == src.where(F.col("date") == day).count()
+
+
+def test_in_place_merge_and_backfill_match_versioned(spark, store, tmp_path):
+    store.create_in_place("live", store.read("url_stats"))
+    cutoff = dt.datetime(2025, 11, 20)
+    jobs.run_backfill_late_days(spark, store, cutoff, table="live")
+    jobs.run_backfill_late_days(spark, store, cutoff)
+    cols = ["url", "date", "tags", "revs", "rev", "pic", "pif", "pi", "counts"]
+    assert _snapshot(store.read("live").select(*cols)) == _snapshot(store.read("url_stats").select(*cols))
