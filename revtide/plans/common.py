@@ -56,7 +56,7 @@ def load_url_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "campaigns")
+    return read_table(spark, base_dir, "campaigns", spread_narrow=False)
 
 
 # Reference SQL (DuckDB dialect) of the clean url_stats rows, used by the

@@ -65,7 +65,7 @@ def missing_supplied_totals(spark: SparkSession, base_dir: str, start=None, end=
     rows = stats_rows(spark, base_dir, start, end)
     camp = campaign_table(campaigns(spark, base_dir))
     needed = campaign_tag_totals(rows, camp, ("date",))
-    supplied = read_table(spark, base_dir, "tag_totals").where(F.col("pi").isNotNull()).select("date", "tag")
+    supplied = read_table(spark, base_dir, "tag_totals", spread_narrow=False).where(F.col("pi").isNotNull()).select("date", "tag")
     return needed.join(supplied, ["date", "tag"], "left_anti").select("date", "tag", "rows")
 
 
@@ -81,7 +81,7 @@ def supplied_totals_revenue_job(spark: SparkSession, base_dir: str, day=None) ->
         pairs = ", ".join(f"({r['tag']}, {r['date']})" for r in absent)
         raise MissingTotalsError(f"supplied totals missing for {pairs}")
     totals = (
-        in_range(read_table(spark, base_dir, "tag_totals"), d, next_day(d))
+        in_range(read_table(spark, base_dir, "tag_totals", spread_narrow=False), d, next_day(d))
         .where(F.col("pi").isNotNull())
         .select("date", "tag", F.col("pi").alias("total"))
     )

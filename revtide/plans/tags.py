@@ -118,7 +118,7 @@ def tag_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def supplied_totals_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each supplied daily total next to the computed one and their difference."""
-    supplied = read_table(spark, base_dir, "tag_totals").select("tag", "date", F.col("pi").alias("supplied"))
+    supplied = read_table(spark, base_dir, "tag_totals", spread_narrow=False).select("tag", "date", F.col("pi").alias("supplied"))
     computed = ops.tag_totals(stats_rows(spark, base_dir), by=("date",)).withColumnRenamed("pi", "computed")
     # Only (date, tag) pairs that are supplied are needed; semi-join before the join back.
     computed = computed.join(supplied.select("date", "tag"), ["date", "tag"], "left_semi")

@@ -143,14 +143,20 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     table - are returned unchanged.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of the store at ``base_dir``, spread over the cores if it scans narrow."""
-    return spread(spark, TableStore(spark, base_dir).read(name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_narrow: bool = True) -> DataFrame:
+    """Read table ``name`` of the store at ``base_dir``.
+
+    Growing tables that scan into fewer partitions than there are cores are
+    spread over them; pass ``spread_narrow=False`` for small fixed tables
+    such as the campaign list, which are better left as they are.
+    """
+    df = TableStore(spark, base_dir).read(name)
+    return spread(spark, df) if spread_narrow else df
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
