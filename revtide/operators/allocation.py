@@ -15,9 +15,10 @@ Plan shape (the wide rows are never shuffled):
    number of campaigns;
 3. write that per-period table to the shared scratch folder, count it, and
    broadcast it when the count is within bounds;
-4. join it to the rows on the period and apply the matching offers with
-   higher-order functions, the greatest ``ord`` winning among offers that
-   share a revenue key.
+4. join it to the rows on the period (for a single undated period, attach
+   its one offers array as a scalar subquery instead) and apply the matching
+   offers with higher-order functions, the greatest ``ord`` winning among
+   offers that share a revenue key.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ from revtide.sources.url_stats import validate
 # Periods times campaigns above which the offers table is not broadcast.
 MAX_BROADCAST_PERIODS = 100_000
 
-PERIOD = "_period"
-
 OFFER = T.StructType(
     [
         T.StructField("neg_ord", T.LongType()),
@@ -101,7 +100,12 @@ def apply_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str], undefine
     """
     empty = F.array().cast(T.ArrayType(OFFER))
     w = weight()
-    j = rows.join(offers, list(by), "left")
+    if by:
+        j = rows.join(offers, list(by), "left")
+    else:
+        # One period: its single offers array is an uncorrelated scalar
+        # subquery, evaluated once and attached to every row without a join.
+        j = rows.withColumn("offers", offers.select("offers").scalar())
     j = j.withColumn(
         "matched",
         F.filter(F.coalesce(F.col("offers"), empty), lambda o: F.array_contains(F.col("tags"), o["tag"])),
@@ -142,17 +146,11 @@ def allocate(
     NaN shares where a total is 0.
     """
     by = list(by)
-    if not by:
-        rows = rows.withColumn(PERIOD, F.lit(0))
-        if totals is not None:
-            totals = totals.withColumn(PERIOD, F.lit(0))
-        by = [PERIOD]
     camp = campaign_table(campaigns, float_budgets=compat)
     if totals is None:
         totals = campaign_tag_totals(rows, camp, by)
     offers = small_side(spark, offers_by_period(totals, camp, by), "offers", MAX_BROADCAST_PERIODS)
-    out = apply_offers(rows, offers, by, undefined_as_nan=compat)
-    return out.drop(PERIOD) if PERIOD in out.columns else out
+    return apply_offers(rows, offers, by, undefined_as_nan=compat)
 
 
 def compat_rev(rev: str | Column = "rev") -> Column:
