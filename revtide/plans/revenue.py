@@ -18,7 +18,16 @@ from revtide.operators.allocation import (
     campaign_tag_totals,
     compat_rev,
 )
-from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, day_rows, next_day, read_table, resolve_day, stats, stats_rows
+from revtide.plans.common import (
+    CLEAN_URL_STATS_SQL,
+    campaigns,
+    next_day,
+    read_table,
+    resolve_day,
+    split_input,
+    stats,
+    stats_rows,
+)
 from revtide.schema import CAMPAIGN_PREFIX, KEY
 from revtide.sources.tables import small_side
 from revtide.sources.url_stats import in_range
@@ -36,14 +45,14 @@ class MissingTotalsError(RuntimeError):
 
 
 def _range_split(spark, base_dir, start=None, end=None) -> DataFrame:
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     return allocate(spark, rows, campaigns(spark, base_dir), by=("date",))
 
 
 def daily_revenue_job(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     """Budget split of one day: ``url, date, revs, rev`` for every clean row of the day."""
     d = resolve_day(spark, base_dir, day)
-    out = allocate(spark, day_rows(spark, base_dir, d), campaigns(spark, base_dir), by=("date",))
+    out = allocate(spark, split_input(spark, base_dir, d, next_day(d)), campaigns(spark, base_dir), by=("date",))
     return out.select("url", "date", "revs", "rev")
 
 
@@ -55,7 +64,7 @@ def range_revenue_job(spark: SparkSession, base_dir: str, start=None, end=None)
 
 def range_revenue_compat_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """The range split as historically stored: float budgets, NaN shares, wrapped 32-bit micros in ``rev``."""
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     out = allocate(spark, rows, campaigns(spark, base_dir), by=("date",), compat=True)
     return out.select("url", "date", "revs", compat_rev("rev").alias("rev"))
 
@@ -85,13 +94,13 @@ def supplied_totals_revenue_job(spark: SparkSession, base_dir: str, day=None) ->
         .where(F.col("pi").isNotNull())
         .select("date", "tag", F.col("pi").alias("total"))
     )
-    out = allocate(spark, day_rows(spark, base_dir, d), campaigns(spark, base_dir), by=("date",), totals=totals)
+    out = allocate(spark, split_input(spark, base_dir, d, next_day(d)), campaigns(spark, base_dir), by=("date",), totals=totals)
     return out.select("url", "date", "revs", "rev")
 
 
 def undated_revenue_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """One budget split over the whole range, with totals that ignore the date."""
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     out = allocate(spark, rows, campaigns(spark, base_dir), by=())
     return out.select("url", "date", "revs", "rev")
 
@@ -99,7 +108,7 @@ def undated_revenue_job(spark: SparkSession, base_dir: str, start=None, end=None
 def revenue_rerun_diff(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     """Rows of a day whose ``rev`` or ``revs`` a new split would change, with the changed keys."""
     d = resolve_day(spark, base_dir, day)
-    rows = day_rows(spark, base_dir, d).select(
+    rows = split_input(spark, base_dir, d, next_day(d)).select(
         *KEY, "tags", "pi", "pif", "revs", F.col("revs").alias("old_revs"), F.col("rev").alias("old_rev")
     )
     out = allocate(spark, rows, campaigns(spark, base_dir), by=("date",))
@@ -125,7 +134,7 @@ def campaign_matches(spark: SparkSession, base_dir: str, start=None, end=None) -
 
 def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Per (date, campaign): rows reached, their weight and the budget spent."""
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     camp = campaign_table(campaigns(spark, base_dir))
     totals = campaign_tag_totals(rows, camp, ("date",)).join(camp, "tag").select("date", "tag", "ord", "total", "budget")
     totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)
@@ -176,7 +185,7 @@ def campaign_grid(spark: SparkSession, days: DataFrame, campaigns_df: DataFrame)
 
 def unspent_budgets(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Campaign days that spend nothing: ``no_rows`` or ``zero_weight``."""
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     camp = campaign_table(campaigns(spark, base_dir))
     totals = campaign_tag_totals(rows, camp, ("date",)).select("date", "tag", "total")
     totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)

@@ -112,9 +112,15 @@ def _plan(df) -> str:
 
 
 def test_daily_plan_shape(spark):
-    plan = _plan(revenue.daily_revenue_job(spark, data_dir("sf0.01"), dt.date(2025, 10, 3)))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-10-03), LessThan(date,2025-10-04)]" in plan
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "EvalPython" not in plan and "MapInPandas" not in plan
-    # the only shuffle of whole rows is the loader's, by key
-    assert plan.count("hashpartitioning(url") == 1
+    from revtide.plans.common import stats_rows
+
+    base = data_dir("sf0.01")
+    day = dt.date(2025, 10, 3)
+    loader = _plan(stats_rows(spark, base, day, day + dt.timedelta(days=1)))
+    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2025-10-03), LessThan(date,2025-10-04)]" in loader
+    assert loader.count("hashpartitioning(url") == 1
+    split = _plan(revenue.daily_revenue_job(spark, base, day))
+    assert "BroadcastHashJoin" in split and "SortMergeJoin" not in split
+    assert "EvalPython" not in split and "MapInPandas" not in split
+    # the split reads the day's loaded rows once written, and shuffles nothing
+    assert "hashpartitioning" not in split
