@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revtide.functions.columns import weight
 from revtide.operators import tags as ops
-from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, next_day, read_table, resolve_day, stats_rows
+from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, next_day, read_table, resolve_day, split_input, stats_rows
 from revtide.schema import KEY, UNTAGGED_BUCKET, URL_STATS
 from revtide.sources.tables import small_side
 from revtide.sources.url_stats import comparable, in_range, validate
@@ -54,7 +54,7 @@ def tag_pair_counts(spark: SparkSession, base_dir: str, start=None, end=None) ->
 
 def tag_weight_shares(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Each (row, tag): its weight, the day's total for the tag and its share of it."""
-    rows = stats_rows(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end)
     per_tag = ops.tag_weights(rows, keep=KEY, untagged_weight=None)
     totals = per_tag.groupBy("date", "tag").agg(F.sum("weight").alias("day_total"))
     # One total per (date, tag): written, size-checked and broadcast, so the
