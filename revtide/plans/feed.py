@@ -106,6 +106,26 @@ def late_write_total_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.select("date", "tag", b.alias("before"), a.alias("after")).where(~same)
 
 
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date and reason, the keys and rows that loading and merging set aside.
+
+    ``conflicting_rows``: stored keys with two or more different rows (rows
+    counts their stored copies).  ``tied_writes``: keys whose latest feed
+    writes of a cell tie with different values (rows counts their writes).
+    """
+    from revtide.plans.audit import conflicting_keys
+
+    stored = conflicting_keys(spark, base_dir).groupBy("date").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("copies").cast("bigint").alias("rows")
+    ).withColumn("reason", F.lit("conflicting_rows"))
+    writes = ops.normalised_writes(updates(spark, base_dir))
+    cells = writes.groupBy("url", "date").agg(*ops.cell_aggregates(writes), F.count(F.lit(1)).alias("n"))
+    tied = cells.where(ops.tied(cells)).groupBy("date").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("n").cast("bigint").alias("rows")
+    ).withColumn("reason", F.lit("tied_writes"))
+    return stored.unionByName(tied).select("date", "reason", "keys", "rows")
+
+
 def late_dates(spark: SparkSession, base_dir: str, cutoff: dt.datetime) -> DataFrame:
     """Distinct dates with a write after ``cutoff``."""
     return updates(spark, base_dir).where(F.col("written_at") > _cutoff_col(cutoff)).select("date").distinct()
@@ -273,3 +293,18 @@ def _backfill_sql() -> str:
 
 
 BACKFILL_LATE_DAYS_SQL = _backfill_sql()
+
+
+QUARANTINE_REPORT_SQL = (
+    _merge_sql()
+    + """, vk AS (
+      SELECT url, date, count(*) AS versions, sum(n) AS copies FROM (
+        SELECT url, date, tags, revs_e, rev, pic, pif, pi, counts_e, count(*) AS n FROM norm GROUP BY ALL)
+      GROUP BY url, date),
+    wn AS (SELECT url, date, count(*) AS n FROM stat_updates GROUP BY url, date)
+    SELECT date, 'conflicting_rows' AS reason, count(*) AS keys, CAST(sum(copies) AS BIGINT) AS rows
+    FROM vk WHERE versions > 1 GROUP BY date
+    UNION ALL
+    SELECT t.date, 'tied_writes', count(*), CAST(sum(wn.n) AS BIGINT)
+    FROM (SELECT DISTINCT url, date FROM tie) t JOIN wn ON wn.url = t.url AND wn.date = t.date GROUP BY t.date"""
+)

@@ -135,6 +135,7 @@ MORE = [
     (feed.merge_stat_updates, feed.MERGE_STAT_UPDATES_SQL),
     (feed.late_write_total_changes, feed.LATE_WRITE_TOTAL_CHANGES_SQL),
     (feed.backfill_late_days_job, feed.BACKFILL_LATE_DAYS_SQL),
+    (feed.quarantine_report, feed.QUARANTINE_REPORT_SQL),
     (audit.archive_diff, audit.ARCHIVE_DIFF_SQL),
     (copy.copy_table_job, copy.COPY_TABLE_SQL),
     (copy.copy_range_job, copy.COPY_RANGE_SQL),
