@@ -147,3 +147,17 @@ def test_in_place_merge_and_backfill_match_versioned(spark, store, tmp_path):
     jobs.run_backfill_late_days(spark, store, cutoff)
     cols = ["url", "date", "tags", "revs", "rev", "pic", "pif", "pi", "counts"]
     assert _snapshot(store.read("live").select(*cols)) == _snapshot(store.read("url_stats").select(*cols))
+
+
+def test_scratch_scope_removes_query_intermediates(spark):
+    import os
+
+    from revtide.session import scratch_root, scratch_scope
+
+    root = f"{scratch_root(spark)}/revtide"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    with scratch_scope(spark) as made:
+        n = revenue.range_revenue_job(spark, data_dir("sf0.001")).count()
+    assert n > 0 and made
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert after <= before
