@@ -34,7 +34,8 @@ from revtide.schema import CAMPAIGN_PREFIX, CAMPAIGNS
 from revtide.sources.tables import small_side
 from revtide.sources.url_stats import validate
 
-# Periods times campaigns above which the offers table is not broadcast.
+# Offer rows (periods) above which the offers table is not broadcast; its
+# written size is checked against the session's broadcast threshold as well.
 MAX_BROADCAST_PERIODS = 100_000
 
 OFFER = T.StructType(
