@@ -269,26 +269,21 @@ def run_enrich_shares(
 ) -> dict:
     """Set share counters and the enriched marker for ``[start, end)`` (one day if ``end`` is None).
 
-    Each URL's lookup is kept in ``lookups``; a rerun reuses it instead of
-    asking again.  URLs whose latest attempt failed are written to
+    Each URL's lookup is appended to ``lookups`` once; a rerun reuses it
+    instead of asking again.  URLs whose latest attempt failed are written to
     ``<lookups>_failed``.
     """
     s = as_date(start)
     e = next_day(s) if end is None else as_date(end)
     _, loaded = _load(spark, store, table, s, e)
     urls = loaded.rows.select("url").distinct()
-    if store.exists(lookups):
-        known = store.read(lookups)
-        new_urls = urls.join(known.select("url"), "url", "left_anti")
-    else:
-        known = None
-        new_urls = urls
+    new_urls = urls.join(store.read(lookups).select("url"), "url", "left_anti") if store.exists(lookups) else urls
     resp = validate(store.read(responses), SHARE_RESPONSES).join(new_urls, "url", "left_semi")
     fresh = new_urls.join(latest_outcomes(resp), "url", "left").select(
         "url", F.coalesce("outcome", F.lit("no_attempt")).alias("outcome"), "share_count"
     )
-    all_lookups = fresh if known is None else known.select("url", "outcome", "share_count").unionByName(fresh)
-    store.write(lookups, all_lookups)
+    # Only newly looked-up URLs are appended; earlier lookups are not rewritten.
+    store.append(lookups, fresh)
     current = store.read(lookups).join(urls, "url", "left_semi")
     store.write(f"{lookups}_failed", current.where(F.col("outcome") == "failed").select("url"))
     counts = current.where(F.col("outcome") == "count").select("url", "share_count")

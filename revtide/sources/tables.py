@@ -112,6 +112,16 @@ class TableStore:
         )
         return path
 
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add ``df``'s rows to an append-only table kept as one folder.
+
+        Each append is one Spark job whose files become visible together at
+        job commit, so a failed append adds nothing.
+        """
+        path = f"{self.root}/{name}"
+        df.write.mode("append").parquet(path)
+        return path
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the new current version of ``name`` and return its folder."""
         stamp = f"{int(time.time() * 1000):013d}"
