@@ -152,10 +152,13 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     round-robin; scans that already have enough partitions - any large
     table - are returned unchanged.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (such as Spark Connect) keep the scan as it is
         return df
-    return df.repartition(cores)
+    return df if partitions >= cores else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_narrow: bool = True) -> DataFrame:
