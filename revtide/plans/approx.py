@@ -52,29 +52,31 @@ def approx_top_urls(spark: SparkSession, base_dir: str, start=None, end=None, sh
 
 
 def forecast_tag_totals(
-    spark: SparkSession, base_dir: str, horizon: int = 7, weeks: int = 4, end=None
+    spark: SparkSession, base_dir: str, horizon: int = 7, window: int = 28, end=None
 ) -> DataFrame:
-    """Next days' weighted impression totals per tag.
-
-    The forecast for a day is the mean total of the same weekday over the
-    last ``weeks`` weeks of history (a missing day counts as 0), a seasonal
-    average that follows the weekly rhythm of page traffic.  History ends at
-    the latest stored day, or before ``end``.  One row per tag and forecast day.
+    """Next days' weighted impression totals per tag, one row per tag and forecast day.
+
+    The forecast is the median of the tag's daily totals over the last
+    ``window`` days of history (a day without the tag counts as 0), the same
+    for every forecast day.  Page traffic is heavy-tailed and has no strong
+    weekly rhythm: over rolling origins on the stored history, this level
+    was closer to the following week than the last day's total or
+    same-weekday means.  History ends at the latest stored day, or before
+    ``end``.
     """
     rows = stats_rows(spark, base_dir, None, end)
     last = rows.agg(F.max("date")).first()[0]
     if last is None:
         raise ValueError("no history to forecast from")
-    first = last - dt.timedelta(days=7 * weeks - 1)
+    first = last - dt.timedelta(days=window - 1)
     totals = tag_totals(rows.where(F.col("date") >= F.lit(first)), by=("date",))
-    by_weekday = totals.groupBy("tag", F.dayofweek("date").alias("dow")).agg(
-        (F.sum("pi") / F.lit(float(weeks))).alias("pi_forecast")
-    )
+    # every tag seen in the window gets one row per day of the window
+    days = F.array(*[F.lit(first + dt.timedelta(days=i)) for i in range(window)])
+    dense = totals.select("tag").distinct().select("tag", F.explode(days).alias("date"))
+    daily = dense.join(totals, ["tag", "date"], "left").select("tag", F.coalesce("pi", F.lit(0.0)).alias("pi"))
+    level = daily.groupBy("tag").agg(F.median("pi").alias("pi_forecast"))
     ahead = F.array(*[F.lit(last + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
-    grid = totals.select("tag").distinct().select("tag", F.explode(ahead).alias("date"))
-    grid = grid.withColumn("dow", F.dayofweek("date"))
-    out = grid.join(by_weekday, ["tag", "dow"], "left")
-    return out.select("tag", "date", F.coalesce("pi_forecast", F.lit(0.0)).alias("pi_forecast"))
+    return level.select("tag", F.explode(ahead).alias("date"), "pi_forecast")
 
 
 # Reference SQL (DuckDB) of the exact reach counts and heavy hitters, for the tests.

@@ -56,14 +56,38 @@ def test_top_urls_within_bound(spark):
         assert abs(est - per_url[url]) <= 0.1 * phi * total
 
 
-def test_forecast_is_same_weekday_mean(spark):
+def _daily_totals(spark, base):
+    from revtide.plans import tags
+
+    t = tags.tag_totals_daily(spark, base).toPandas()
+    p = t.pivot_table(index="date", columns="tag", values="pi", aggfunc="sum").sort_index()
+    return p.reindex(pd.date_range(p.index.min(), p.index.max()).date).fillna(0.0)
+
+
+def test_forecast_is_window_median(spark):
     base = data_dir("sf0.001")
-    out = approx.forecast_tag_totals(spark, base, horizon=7, weeks=4).toPandas()
-    rows = _clean(spark, base)
-    last = rows["date"].max()
-    first = last - dt.timedelta(days=27)
+    out = approx.forecast_tag_totals(spark, base, horizon=7, window=28).toPandas()
+    p = _daily_totals(spark, base).iloc[-28:]
     assert len(out) == 7 * out["tag"].nunique()
-    window = rows[rows["date"] >= first]
-    sample = out[out["tag"] == "channel:mobile"].iloc[0]
-    same_dow = window[(window["tag"] == "channel:mobile") & (pd.to_datetime(window["date"]).dt.dayofweek == pd.Timestamp(sample["date"]).dayofweek)]
-    assert math.isclose(sample["pi_forecast"], same_dow["w"].sum() / 4, rel_tol=1e-9, abs_tol=1e-9)
+    assert {c for c in p.columns if p[c].sum() != 0} <= set(out["tag"])
+    for tag, grp in out.groupby("tag"):
+        assert math.isclose(grp["pi_forecast"].iloc[0], float(p[tag].median()), rel_tol=1e-9, abs_tol=1e-9)
+        assert grp["pi_forecast"].nunique() == 1
+
+
+def test_forecast_beats_last_day_on_held_out_weeks(spark):
+    base = data_dir("sf0.01")
+    p = _daily_totals(spark, base).drop(columns=["invalid"], errors="ignore")
+    last = p.index[-1]
+    err_fc = err_naive = 0.0
+    for weeks_back in (1, 2, 3):
+        cut = last - dt.timedelta(days=7 * weeks_back - 1)
+        fc = approx.forecast_tag_totals(spark, base, horizon=7, end=cut).toPandas()
+        fc = fc[fc["tag"] != "invalid"].pivot_table(index="date", columns="tag", values="pi_forecast")
+        actual = p.loc[[d for d in p.index if cut <= d < cut + dt.timedelta(days=7)]]
+        naive = p.loc[[d for d in p.index if d < cut]].iloc[-1]
+        for tag in actual.columns:
+            f = fc[tag].reindex(actual.index).fillna(0.0).values if tag in fc.columns else 0.0
+            err_fc += abs(actual[tag].values - f).sum()
+            err_naive += abs(actual[tag].values - naive[tag]).sum()
+    assert err_fc < err_naive
