@@ -155,6 +155,23 @@ def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=Non
     )
 
 
+def campaign_statement(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Per campaign over a range: paying days, the budget due on them, the amount spent and rows reached.
+
+    A day is paying when the campaign's tag has positive weight; its budget
+    is then due in full, so ``spent`` should equal ``budget_due``.
+    """
+    spend = campaign_daily_spend(spark, base_dir, start, end)
+    budgets = campaign_table(campaigns(spark, base_dir)).select("ord", "budget")
+    paying = F.col("total_weight") > 0
+    return spend.join(budgets, "ord").groupBy("ord", "name").agg(
+        F.sum(F.when(paying, 1).otherwise(0)).cast("bigint").alias("paying_days"),
+        F.sum(F.when(paying, F.col("budget")).otherwise(0.0)).alias("budget_due"),
+        F.sum("spent").alias("spent"),
+        F.sum("matched_rows").cast("bigint").alias("matched_rows"),
+    )
+
+
 def campaign_grid(spark: SparkSession, days: DataFrame, campaigns_df: DataFrame) -> DataFrame:
     """Every (date, campaign) pair: each date row expands the campaign list in place.
 
@@ -520,3 +537,13 @@ REVENUE_RERUN_DIFF_SQL = (
     LEFT JOIN lst l ON l.url = s.url AND l.date = s.date
     WHERE l.url IS NOT NULL OR s.rev IS DISTINCT FROM p.rev"""
 )
+
+CAMPAIGN_STATEMENT_SQL = (
+    """SELECT s.ord, s.name,
+       CAST(sum(CASE WHEN s.total_weight > 0 THEN 1 ELSE 0 END) AS BIGINT) AS paying_days,
+       sum(CASE WHEN s.total_weight > 0 THEN c.budget ELSE 0.0 END) AS budget_due,
+       sum(s.spent) AS spent, CAST(sum(s.matched_rows) AS BIGINT) AS matched_rows
+    FROM ("""
+    + CAMPAIGN_DAILY_SPEND_SQL
+    + """) s JOIN campaigns c ON c.ord = s.ord GROUP BY s.ord, s.name"""
+)

@@ -51,6 +51,7 @@ MORE = [
     (revenue.stale_campaign_entries, revenue.STALE_CAMPAIGN_ENTRIES_SQL),
     (revenue.revenue_by_source, revenue.REVENUE_BY_SOURCE_SQL),
     (revenue.revenue_rerun_diff, revenue.REVENUE_RERUN_DIFF_SQL),
+    (revenue.campaign_statement, revenue.CAMPAIGN_STATEMENT_SQL),
 ]
 
 
