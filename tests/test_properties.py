@@ -124,3 +124,11 @@ def test_daily_plan_shape(spark):
     assert "EvalPython" not in split and "MapInPandas" not in split
     # the split reads the day's loaded rows once written, and shuffles nothing
     assert "hashpartitioning" not in split
+
+
+def test_statement_spent_equals_budget_due(spark):
+    rows = revenue.campaign_statement(spark, data_dir("sf0.01")).collect()
+    assert rows
+    for r in rows:
+        assert math.isclose(r["spent"], r["budget_due"], rel_tol=1e-9, abs_tol=1e-9)
+        assert r["paying_days"] >= 0 and r["matched_rows"] >= 0
