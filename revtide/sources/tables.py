@@ -133,13 +133,16 @@ class TableStore:
         return path
 
 
-def read_source(spark: SparkSession, fmt: str = "parquet", path: str | None = None, **options) -> DataFrame:
-    """Read any Spark source (``format`` plus options), for tables kept outside a store.
+def read_source(spark: SparkSession, fmt: str = "parquet", path: str | None = None, schema=None, **options) -> DataFrame:
+    """Read any Spark source (``format``, optional schema, options), for tables kept outside a store.
 
     The loaders take the result as it is, so a key-value store exposed
-    through a Spark connector can feed the same jobs.
+    through a Spark connector can feed the same jobs.  Formats that carry no
+    types, such as JSON or CSV, take the declared schema.
     """
     reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     return reader.load(path) if path is not None else reader.load()
 
 

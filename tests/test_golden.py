@@ -147,3 +147,21 @@ def test_load_sets_conflicting_keys_aside(spark, n):
     loaded = load_url_stats(spark.createDataFrame(rows, URL_STATS))
     assert loaded.rows.count() == (1 - n)
     assert loaded.conflict_keys.count() == n
+
+
+def test_loader_reads_any_spark_source(spark, tmp_path):
+    from revtide.sources.tables import read_source
+
+    # made-up statistics rows for the test, written as JSON lines
+    src = spark.createDataFrame(
+        [("a", D, ["t", "t"], {"direct": 1.0}, 1.0, None, 1.0, 3, {"events": 3}), ("a", D, ["t"], {"direct": 1.0}, 1.0, None, 1.0, 3, {"events": 3})],
+        URL_STATS,
+    )
+    path = str(tmp_path / "stats_json")
+    src.write.json(path)
+    raw = read_source(spark, "json", path)
+    assert raw.count() == 2 and set(raw.columns) >= {"url", "date", "tags", "revs"}
+    # JSON carries no types; the loader casts to the declared schema
+    typed = read_source(spark, "json", path, schema=URL_STATS)
+    rows = load_url_stats(typed).rows.collect()
+    assert len(rows) == 1 and rows[0]["tags"] == ["t"] and rows[0]["revs"] == {"direct": 1.0}
