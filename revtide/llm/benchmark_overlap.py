@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.llm.common import read
+from revtide.llm.common import join_rows, keyed, read
 from revtide.llm.textblocks import ALPHANUMERIC, LOWER, SubstringHasher, blocks, mix, words
 from revtide.sources.tables import materialize
 
@@ -137,7 +137,7 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, items: DataFrame) ->
     without an ``item_id`` count as hits and name no item; equal items are all
     named.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = keyed(docs)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     windows = items.mapInArrow(_item_windows, "item_id string, size long, window long, offset long, shingle long")
     windows = materialize(spark, windows, "item-windows")
@@ -162,9 +162,7 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, items: DataFrame) ->
     named = named.groupBy(*row).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     out = places.where("n_words is not null").select(*row, "n_words")
     for part in (hits, named):
-        part = part.withColumnsRenamed({c: f"of_{c}" for c in row})
-        out = out.join(part, F.col("doc_id").eqNullSafe(F.col("of_doc_id")) & (F.col("text_key") == F.col("of_text_key")), "left")
-        out = out.drop("of_doc_id", "of_text_key")
+        out = join_rows(out, part)
     return out.select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
     )
