@@ -131,7 +131,7 @@ def _filters(shingles: DataFrame) -> dict[int, np.ndarray]:
 def benchmark_overlap(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Words of ``docs`` (``doc_id, text``) inside windows of ``items`` (``item_id, text``).
 
-    Returns per input row ``doc_id, n_words, n_hit, item_ids`` (sorted
+    Returns per input row ``doc_id, text_key, n_words, n_hit, item_ids`` (sorted
     strings).  Words are runs of letters and digits without the case of A-Z.
     Null and empty texts have no words and no windows; the windows of an item
     without an ``item_id`` count as hits and name no item; equal items are all
@@ -164,7 +164,7 @@ def benchmark_overlap(spark: SparkSession, docs: DataFrame, items: DataFrame) ->
     for part in (hits, named):
         out = join_rows(out, part)
     return out.select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
+        *row, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
     )
 
 

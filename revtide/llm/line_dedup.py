@@ -15,8 +15,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from revtide.llm.common import WHITESPACE, lower_ascii, read, wide_hash
+from revtide.llm.common import WHITESPACE, keyed, lower_ascii, read, wide_hash
 from revtide.session import scratch_path
 from revtide.sources.tables import materialize
 
@@ -85,35 +86,43 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, n_lines = [], []
-        for text, drop in zip(batch["text"], batch["dropped"]):
-            lines = (text.as_py() or "").split("\n")
-            gone = set(drop.as_py() or ())
-            n_lines.append(len(lines))
-            kept.append("\n".join(line for k, line in enumerate(lines) if k not in gone) if gone else text.as_py())
-        sizes = [len(drop.as_py() or ()) for drop in batch["dropped"]]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()), pa.array(sizes, pa.int64())],
-            ["doc_id", "text", "n_lines", "n_dropped"],
-        )
+def _without_lines(carry: tuple[str, ...]):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, n_lines, n_dropped = [], [], []
+            for text, drop in zip(batch["text"], batch["dropped"]):
+                lines, gone = (text.as_py() or "").split("\n"), set(drop.as_py() or ())
+                n_lines.append(len(lines))
+                n_dropped.append(len(gone))
+                kept.append("\n".join(line for k, line in enumerate(lines) if k not in gone) if gone else text.as_py())
+            columns = [pa.array(kept, batch["text"].type), *(batch[name] for name in carry)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())],
+                ["doc_id", "text", *carry, "n_lines", "n_dropped"],
+            )
+
+    return rows
 
 
 def drop_common_lines(
-    spark: SparkSession, docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = BATCHES
+    spark: SparkSession,
+    docs: DataFrame,
+    min_chars: int = 40,
+    min_docs: int = 5,
+    batches: int = BATCHES,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every document without the lines that at least ``min_docs`` documents share.
 
     Lines are compared without surrounding white space and without the case of
     A-Z; keys shorter than ``min_chars`` always stay.  The document with the
-    largest ``doc_id`` keeps its copy.  Returns ``doc_id, text, n_lines,
-    n_dropped``, one row per input row.  A null text stays null and counts as
+    largest ``doc_id`` keeps its copy.  Returns ``doc_id, text``, the columns
+    ``carry``, ``n_lines`` and ``n_dropped``, one row per input row.  A null text stays null and counts as
     one empty line.  A document without a ``doc_id`` keeps all its lines and
     counts for no key; rows that repeat a ``doc_id`` count as one document.
     Other columns of ``docs`` are ignored.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = keyed(docs, *carry)
     rows = line_keys(docs.where(F.col("doc_id").isNotNull()), min_chars)
     rows = rows.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
     path = scratch_path(spark, "line-keys")
@@ -125,9 +134,9 @@ def drop_common_lines(
         runs.add(rows.where(F.col("batch") == k).select("doc_id", *KEY).distinct())
     gone = rows.join(runs.common(), KEY).where(F.col("doc_id") != F.col("last_doc"))
     gone = gone.groupBy("doc_id", "text_key").agg(F.collect_set("pos").alias("dropped"))
-    return docs.join(gone, ["doc_id", "text_key"], "left").mapInArrow(
-        _without_lines, "doc_id long, text string, n_lines long, n_dropped long"
-    )
+    counts = [StructField(name, LongType()) for name in ("n_lines", "n_dropped")]
+    schema = StructType([*docs.select("doc_id", "text", *carry).schema.fields, *counts])
+    return docs.join(gone, ["doc_id", "text_key"], "left").mapInArrow(_without_lines(carry), schema)
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

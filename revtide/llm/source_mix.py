@@ -9,7 +9,7 @@ always contains the smaller one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revtide.llm.common import read
@@ -46,30 +46,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     )
 
 
-def mix_sources(
+def _place() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - BITS * LEVELS)
+
+
+def source_thresholds(
     spark: SparkSession, sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS
 ) -> DataFrame:
-    """How often the mix takes each document of ``sizes`` (``doc_id, source, size``).
-
-    Returns ``doc_id, size, source_size, target, copies``: every document of a
-    source is taken as often as the target holds the source whole, and those
-    below the source's threshold once more.  A null size counts as 0; rows
-    that repeat a ``doc_id`` are taken together; an empty table gives no rows.
-    """
-    place = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - BITS * LEVELS)
-    sizes = sizes.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), place.alias("place"))
-    sizes = materialize(spark, sizes, "mix-sizes")
+    """One row for each source of ``sizes`` (``doc_id, source, size``): how often it is taken whole, and its threshold."""
+    size = F.coalesce("size", F.lit(0)).cast("long").alias("size")
+    sizes = materialize(spark, sizes.select("source", size, _place().alias("place")), "mix-sizes")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     bounds = source_targets(sizes, weights, max_repeats).withColumn("whole", whole)
     bounds = bounds.withColumn("need", F.col("target") - F.col("whole") * F.col("source_size")).withColumn("below", F.lit(0).cast("long"))
     bounds = materialize(spark, bounds, "mix-bounds")
     for level in range(1, LEVELS + 1):
         bounds = materialize(spark, _refined(sizes, bounds, level), "mix-bounds")
-    again = (F.col("place") < F.col("below")).cast("long")
-    named = bounds.withColumnRenamed("source", "mixed_source")
-    return sizes.join(named, F.col("source").eqNullSafe(F.col("mixed_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + again).alias("copies")
-    )
+    return bounds.select(F.col("source").alias("mixed_source"), "source_size", "target", "whole", "below")
+
+
+def with_copies(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``: how often the mix takes each document.
+
+    Every document of a source is taken as often as the target holds the
+    source whole, and those below the threshold once more.  Rows that repeat a
+    ``doc_id`` are taken together; an empty table gives no rows.
+    """
+    joined = docs.join(thresholds, F.col("source").eqNullSafe(F.col("mixed_source")))
+    copies = F.col("whole") + (_place() < F.col("below")).cast("long")
+    return joined.withColumn("copies", copies).drop("mixed_source", "whole", "below")
 
 
 def _refined(sizes: DataFrame, bounds: DataFrame, level: int) -> DataFrame:
@@ -109,5 +114,6 @@ def word_sizes(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document of ``documents``: its words and how many the mix takes of them, repeats counted."""
-    mixed = mix_sources(spark, word_sizes(read(spark, base_dir, "documents")))
+    sizes = materialize(spark, word_sizes(read(spark, base_dir, "documents")), "word-sizes")
+    mixed = with_copies(sizes, source_thresholds(spark, sizes))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revtide.llm.common import read
 from revtide.llm.gru import Network, Vocabulary, sigmoid, vocabulary
@@ -155,16 +156,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(rows["text"].tolist(), rows["doc_id"].factorize()[0], rows["toxic"].to_numpy(np.int64), share)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, text, score`` for every whole text of ``docs``; null texts and those without words score 0."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, text``, the columns ``carry`` and ``score`` for every whole text of ``docs``.
+
+    Null texts and those without words score 0.
+    """
+    names = ["doc_id", "text", *carry]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                own = [batch[name].slice(block.first, block.rows) for name in ("doc_id", "text")]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(model.scores(block).astype(float))], ["doc_id", "text", "score"])
+                own = [batch[name].slice(block.first, block.rows) for name in names]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(model.scores(block).astype(float))], [*names, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, text string, score double")
+    docs = docs.select(*names)
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ def test_matches_plain_search(spark):
     docs += [(None, docs[0][1]), (None, "zeta eta theta"), (98, None), (99, ""), (100, "no name for this one " * 3), (5, docs[1][1])]
     table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, item_id string, size int").repartition(5)
     out = benchmark_overlap(spark, table, spark.createDataFrame(items, "item_id string, text string"))
-    assert sorted([(r[0], r[1], r[2], r[3]) for r in out.collect()], key=str) == plain(docs, items)
+    assert sorted([(r[0], r[2], r[3], r[4]) for r in out.collect()], key=str) == plain(docs, items)
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([("1", "a b c")], "item_id string, text string")
     assert benchmark_overlap(spark, docs.limit(0), items).count() == 0
-    assert [tuple(r) for r in benchmark_overlap(spark, docs, items.limit(0)).collect()] == [(1, 3, 0, [])]
+    assert [tuple(r)[2:] for r in benchmark_overlap(spark, docs, items.limit(0)).collect()] == [(3, 0, [])]
