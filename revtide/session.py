@@ -51,9 +51,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="revtide-scratch-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The context keeps the folder; a running session takes no new value for the setting.
         spark.sparkContext.setCheckpointDir(root)
-        return root
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
 
 

@@ -28,7 +28,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="revtide-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", root)
         session.sparkContext.setCheckpointDir(root)
     yield session
 
