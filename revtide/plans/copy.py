@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revtide.plans.audit import CLEAN_TABLE_SQL
 from revtide.plans.common import day_rows, resolve_day, stats, stats_rows
 from revtide.schema import KEY, URL_STATS_COLUMNS
 from revtide.sources.tables import read_table
 from revtide.sources.upsert import upsert_rows
+from revtide.sources.url_stats import comparable, restore_maps
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +46,30 @@ def copy_sample_job(spark: SparkSession, base_dir: str, day=None, n: int = 10) -
     return rows.orderBy("url").limit(n).select("url", "date", "counts", "tags")
 
 
+def single_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of keys that hold one row only, exact repeats counting once."""
+    values = [c for c in df.columns if c not in keys]
+    if not values:
+        return df.dropDuplicates()
+    maps = [f.name for f in df.schema if isinstance(f.dataType, T.MapType)]
+    row = F.struct(*values)
+    per_key = comparable(df, maps).groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    single = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*keys, "lo.*")
+    return restore_maps(single, maps).select(*df.columns)
+
+
 def copy_any_table(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows after copying every source row by ``keys``; columns found at run time.
 
-    Source columns missing from the target are added (null for target-only
+    The result has one row per key: exact repeats collapse, and keys that
+    hold different rows in a table are left out of it.  Source columns missing from the target are added (null for target-only
     rows); target rows whose key the source has are replaced whole.
     """
     keys = list(keys)
     missing_keys = [k for k in keys if k not in source.columns]
     if missing_keys:
         raise ValueError(f"key columns {missing_keys} not in source")
+    source, target = single_rows(source, keys), single_rows(target, keys)
     for c in source.columns:
         if c not in target.columns:
             target = target.withColumn(c, F.lit(None).cast(source.schema[c].dataType))
@@ -61,7 +77,7 @@ def copy_any_table(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     for c in target.columns:
         if c not in source.columns:
             source = source.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-    kept = target.join(source.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -105,8 +121,19 @@ COPY_SAMPLE_SQL = (
       WHERE date = (SELECT max(date) FROM url_stats) ORDER BY url LIMIT 10"""
 )
 
-COPY_ANY_TABLE_SQL = """
-SELECT * FROM url_stats
-UNION ALL
-SELECT * FROM stats_archive a WHERE NOT EXISTS (SELECT 1 FROM url_stats s WHERE s.url = a.url AND s.date = a.date)
+_SINGLE_ROWS = """
+d_{t} AS (
+  SELECT DISTINCT url, date, tags, list_sort(map_entries(revs)) AS revs_e, rev, pic, pif, pi,
+         list_sort(map_entries(counts)) AS counts_e
+  FROM {t}),
+s_{t} AS (SELECT * FROM d_{t} QUALIFY count(*) OVER (PARTITION BY url, date) = 1)
 """
+
+COPY_ANY_TABLE_SQL = (
+    "WITH "
+    + _SINGLE_ROWS.format(t="url_stats")
+    + ", "
+    + _SINGLE_ROWS.format(t="stats_archive")
+    + " SELECT " + _COLS + " FROM s_url_stats UNION ALL SELECT " + _COLS + " FROM s_stats_archive a "
+    + "WHERE NOT EXISTS (SELECT 1 FROM s_url_stats s WHERE s.url = a.url AND s.date = a.date)"
+)

@@ -2,9 +2,13 @@
 
 Every job reads its inputs from a :class:`~revtide.sources.tables.TableStore`
 and writes new table versions into it.  Writes are keyed upserts that change
-only the listed columns of the keys concerned; rows of other days pass
-through without a shuffle.  A new version becomes current only after it is
-fully written, so a failed run leaves every table as it was.
+only the listed columns of the keys concerned.  The first write to a
+statistics table stores it whole, by day; from then on a run writes only the
+days it touches.  A new version becomes current only after it is fully
+written, so a failed run leaves every table as it was.
+
+Budget and enrichment jobs update the table they read, or another one named
+by ``output``, which is made if it does not exist.
 
 Each job returns a small summary dict of what it wrote.  Intermediate tables
 a job writes to the scratch folder are removed when it finishes.
@@ -23,12 +27,13 @@ from revtide.operators import feed as feed_ops
 from revtide.operators.allocation import allocate, compat_rev
 from revtide.operators.tags import tag_totals
 from revtide.plans.common import as_date, next_day
-from revtide.plans.enrich import enrich, latest_outcomes
+from revtide.plans.copy import copy_any_table
+from revtide.plans.enrich import enrich, fetch_replies, latest_outcomes
 from revtide.plans.revenue import MissingTotalsError
 from revtide.session import scratch_scope
-from revtide.schema import KEY, SHARE_RESPONSES, URL_STATS, URL_STATS_COLUMNS, VALUE_COLUMNS
+from revtide.schema import KEY, SHARE_RESPONSES, VALUE_COLUMNS
 from revtide.sources.tables import TableStore, materialize, small_side
-from revtide.sources.upsert import upsert_columns, upsert_rows
+from revtide.sources.upsert import carry_columns, upsert_columns, upsert_rows
 from revtide.sources.url_stats import in_range, load_url_stats, quarantined_rows, split_versions, validate
 
 log = logging.getLogger(__name__)
@@ -45,7 +50,6 @@ def _scoped(job):
 
     return run
 
-PARTITION = ["date"]
 MAX_BROADCAST_DATES = 1_000_000
 
 
@@ -70,56 +74,63 @@ def _load(spark: SparkSession, store: TableStore, table: str, start=None, end=No
     return raw, split_versions(per_key)
 
 
-def _quarantine(store: TableStore, name: str, raw: DataFrame, loaded) -> int:
-    q = materialize(store.spark, quarantined_rows(raw, loaded.conflict_keys), f"{name}-rows")
-    n = q.count()
-    if n:
-        store.write(name, q)
+def _set_aside(store: TableStore, name: str, rows: DataFrame, start=None, end=None) -> int:
+    """Make ``rows`` what table ``name`` holds for ``[start, end)``; its other dates stay."""
+    new = materialize(store.spark, rows, f"{name}-rows")
+    n = new.count()
+    if store.exists(name):
+        held = store.read(name)
+        inside = F.coalesce(_scope(start, end), F.lit(False))
+        store.write(name, held.where(~inside).unionByName(new, allowMissingColumns=True))
+    elif n:
+        store.write(name, new)
     return n
 
 
-def _store_upsert(store, target, updates, columns, start=None, end=None):
-    """Upsert ``columns`` of ``updates`` into ``target`` for the dates of ``[start, end)``.
+def _quarantine(store: TableStore, table: str, raw: DataFrame, loaded, start=None, end=None) -> int:
+    return _set_aside(store, f"{table}_quarantine", quarantined_rows(raw, loaded.conflict_keys), start, end)
 
-    An in-place partitioned table has only the touched date partitions
-    rewritten; a versioned table gets a new full version.
-    """
-    current = store.read(target)
-    if store.is_in_place(target):
-        rows = upsert_columns(current, updates, KEY, columns, scope=_scope(start, end), scoped_only=True)
-        return store.replace_partitions(target, rows, PARTITION)
-    merged = upsert_columns(current, updates, KEY, columns, scope=_scope(start, end))
-    return store.write(target, merged, partition_by=PARTITION)
 
-
-_store_revenue = _store_upsert
+def _store_upsert(store, target, updates, columns, start=None, end=None):
+    """Upsert ``columns`` of ``updates`` into ``target`` for the dates of ``[start, end)``."""
+    if not store.exists(target):
+        return store.replace_days(target, updates.select(*KEY, *columns))
+    rows = upsert_columns(
+        store.read(target), updates, KEY, columns, scope=_scope(start, end), scoped_only=store.is_by_day(target)
+    )
+    return store.replace_days(target, rows)
 
 
 @_scoped
-def run_daily_revenue(spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+def run_daily_revenue(
+    spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns", output: str | None = None
+) -> dict:
     """Split one day's budgets and upsert ``revs`` and ``rev`` into ``table``."""
     d = as_date(day)
     raw, loaded = _load(spark, store, table, d, next_day(d))
     split = allocate(spark, loaded.rows, store.read(campaigns), by=("date",)).select("url", "date", "revs", "rev")
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    version = _store_revenue(store, table, split, ["revs", "rev"], d, next_day(d))
-    return {"table": table, "version": version, "quarantined": q}
+    q = _quarantine(store, table, raw, loaded, d, next_day(d))
+    version = _store_upsert(store, output or table, split, ["revs", "rev"], d, next_day(d))
+    return {"table": output or table, "version": version, "quarantined": q}
 
 
 @_scoped
-def run_range_revenue(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+def run_range_revenue(
+    spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns", output: str | None = None
+) -> dict:
     """Split each day of ``[start, end)``; upsert ``revs``, ``rev`` and ``rev_micros`` (added if absent)."""
     raw, loaded = _load(spark, store, table, start, end)
     split = allocate(spark, loaded.rows, store.read(campaigns), by=("date",))
     split = split.select("url", "date", "revs", "rev", micros("rev").alias("rev_micros"))
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    version = _store_revenue(store, table, split, ["revs", "rev", "rev_micros"], start, end)
-    return {"table": table, "version": version, "quarantined": q}
+    q = _quarantine(store, table, raw, loaded, start, end)
+    version = _store_upsert(store, output or table, split, ["revs", "rev", "rev_micros"], start, end)
+    return {"table": output or table, "version": version, "quarantined": q}
 
 
 @_scoped
 def run_supplied_totals_revenue(
-    spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns", totals: str = "tag_totals"
+    spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns", totals: str = "tag_totals",
+    output: str | None = None,
 ) -> dict:
     """Split one day with supplied totals; raise before writing anything if one is missing."""
     from revtide.operators.allocation import campaign_table, campaign_tag_totals
@@ -135,24 +146,29 @@ def run_supplied_totals_revenue(
     split = allocate(
         spark, loaded.rows, camp, by=("date",), totals=supplied.select("date", "tag", F.col("pi").alias("total"))
     ).select("url", "date", "revs", "rev")
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    version = _store_revenue(store, table, split, ["revs", "rev"], d, next_day(d))
-    return {"table": table, "version": version, "quarantined": q}
+    q = _quarantine(store, table, raw, loaded, d, next_day(d))
+    version = _store_upsert(store, output or table, split, ["revs", "rev"], d, next_day(d))
+    return {"table": output or table, "version": version, "quarantined": q}
 
 
 @_scoped
-def run_undated_revenue(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+def run_undated_revenue(
+    spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns", output: str | None = None
+) -> dict:
     """Split each budget once over ``[start, end)`` and upsert ``revs`` and ``rev``."""
     raw, loaded = _load(spark, store, table, start, end)
     split = allocate(spark, loaded.rows, store.read(campaigns), by=()).select("url", "date", "revs", "rev")
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    version = _store_revenue(store, table, split, ["revs", "rev"], start, end)
-    return {"table": table, "version": version, "quarantined": q}
+    q = _quarantine(store, table, raw, loaded, start, end)
+    version = _store_upsert(store, output or table, split, ["revs", "rev"], start, end)
+    return {"table": output or table, "version": version, "quarantined": q}
 
 
 @_scoped
-def run_save_tag_totals(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", target: str = "tag_totals") -> dict:
-    """Upsert ``(tag, date, pi)`` totals of ``[start, end)`` into ``target``, keeping its other keys."""
+def run_save_tag_totals(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", target: str = "computed_tag_totals") -> dict:
+    """Upsert ``(tag, date, pi)`` totals of ``[start, end)`` into ``target``, keeping its other keys.
+
+    ``tag_totals`` holds totals supplied from outside, so the computed ones go to a table of their own.
+    """
     _, loaded = _load(spark, store, table, start, end)
     new = tag_totals(loaded.rows, by=("date",)).select("tag", "date", "pi")
     if store.exists(target):
@@ -173,23 +189,17 @@ def run_merge_stat_updates(spark: SparkSession, store: TableStore, table: str =
     writes = store.read(feed)
     cells = materialize(spark, feed_ops.reduce_writes(feed_ops.normalised_writes(writes)), f"{feed}-cells")
     merged, tied_keys = feed_ops.merge_cells(loaded, cells)
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    tied = materialize(spark, writes.join(tied_keys, KEY, "left_semi"), f"{feed}-tied")
-    n_tied = tied.count()
-    if n_tied:
-        store.write(f"{feed}_quarantine", tied)
+    q = _quarantine(store, table, raw, loaded)
+    n_tied = _set_aside(store, f"{feed}_quarantine", writes.join(tied_keys, KEY, "left_semi"))
     # Written as an upsert of the value columns: keys set aside keep their
     # stored rows untouched (a rerun sets them aside again), and columns
     # other jobs added, such as rev_micros, are kept.
-    if store.is_in_place(table):
+    if store.is_by_day(table):
         # only the dates the feed wrote to are rewritten
         dates = small_side(spark, cells.select("date").distinct(), "feed-dates", MAX_BROADCAST_DATES)
-        touched = raw.join(dates, "date", "left_semi")
-        rows = upsert_columns(touched, merged.join(dates, "date", "left_semi"), KEY, VALUE_COLUMNS)
-        version = store.replace_partitions(table, rows, PARTITION)
-    else:
-        updated = upsert_columns(raw, merged, KEY, VALUE_COLUMNS)
-        version = store.write(table, updated, partition_by=PARTITION)
+        raw = raw.join(dates, "date", "left_semi")
+        merged = merged.join(dates, "date", "left_semi")
+    version = store.replace_days(table, upsert_columns(raw, merged, KEY, VALUE_COLUMNS))
     return {"table": table, "version": version, "quarantined": q, "tied_writes": n_tied}
 
 
@@ -207,16 +217,10 @@ def run_backfill_late_days(
     merged = run_merge_stat_updates(spark, store, table, feed)
     late = store.read(feed).where(F.col("written_at") > _cutoff_col(cutoff)).select("date").distinct()
     dates = small_side(spark, late, "late-dates", MAX_BROADCAST_DATES)
-    rows = split_versions(load_url_stats(store.read(table)).per_key).rows.join(dates, "date", "left_semi")
+    touched = store.read(table).join(dates, "date", "left_semi")
+    rows = materialize(spark, load_url_stats(touched).rows, "late-rows")
     split = allocate(spark, rows, store.read(campaigns), by=("date",)).select("url", "date", "revs", "rev")
-    split = materialize(spark, split, "backfill-split")
-    current = store.read(table)
-    touched = current.join(dates, "date", "left_semi")
-    rows = upsert_columns(touched, split, KEY, ["revs", "rev"])
-    if store.is_in_place(table):
-        version = store.replace_partitions(table, rows, PARTITION)
-    else:
-        version = store.write(table, rows.unionByName(current.join(dates, "date", "left_anti")), partition_by=PARTITION)
+    version = store.replace_days(table, upsert_columns(touched, split, KEY, ["revs", "rev"]))
     return {"table": table, "version": version, "merged": merged["version"], "dates": dates.count()}
 
 
@@ -225,24 +229,27 @@ def run_copy_table(spark: SparkSession, store: TableStore, source: str = "url_st
     """Copy every clean source row into ``target`` by key; target-only keys stay."""
     raw_s, src = _load(spark, store, source)
     raw_t, tgt = _load(spark, store, target)
-    q = _quarantine(store, f"{source}_quarantine", raw_s, src) + _quarantine(store, f"{target}_quarantine", raw_t, tgt)
-    out = upsert_rows(tgt.rows, src.rows, KEY).select(*URL_STATS_COLUMNS)
-    if store.is_in_place(target):
-        return {"table": target, "version": store.replace_partitions(target, out, PARTITION), "quarantined": q}
-    return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
+    q = _quarantine(store, source, raw_s, src) + _quarantine(store, target, raw_t, tgt)
+    out = upsert_rows(carry_columns(tgt.rows, raw_t, KEY), src.rows, KEY)
+    return {"table": target, "version": store.replace_days(target, out), "quarantined": q}
+
+
+@_scoped
+def run_copy_any_table(spark: SparkSession, store: TableStore, source: str, target: str, keys) -> dict:
+    """Copy every row and column of ``source`` into ``target`` by ``keys``; ``target`` is made if absent."""
+    rows = store.read(source)
+    out = copy_any_table(rows, store.read(target) if store.exists(target) else rows.limit(0), keys)
+    version = store.replace_days(target, out) if store.is_by_day(target) else store.write(target, out)
+    return {"table": target, "version": version}
 
 
 @_scoped
 def run_copy_range(spark: SparkSession, store: TableStore, start, end, source: str = "stats_archive", target: str = "url_stats") -> dict:
-    """Restore archived rows of ``[start, end)`` into ``target`` by key, other days untouched."""
+    """Restore archived rows of ``[start, end)`` into ``target`` by key, other days and columns untouched."""
     raw_s, src = _load(spark, store, source, start, end)
-    current = validate(store.read(target), URL_STATS)
-    q = _quarantine(store, f"{source}_quarantine", raw_s, src)
-    if store.is_in_place(target):
-        rows = upsert_rows(current, src.rows, KEY, scope=_scope(start, end), scoped_only=True)
-        return {"table": target, "version": store.replace_partitions(target, rows, PARTITION), "quarantined": q}
-    out = upsert_rows(current, src.rows, KEY, scope=_scope(start, end))
-    return {"table": target, "version": store.write(target, out, partition_by=PARTITION), "quarantined": q}
+    q = _quarantine(store, source, raw_s, src, start, end)
+    rows = upsert_rows(store.read(target), src.rows, KEY, scope=_scope(start, end), scoped_only=store.is_by_day(target))
+    return {"table": target, "version": store.replace_days(target, rows), "quarantined": q}
 
 
 @_scoped
@@ -266,39 +273,57 @@ def run_enrich_shares(
     table: str = "url_stats",
     responses: str = "share_responses",
     lookups: str = "share_lookups",
+    output: str | None = None,
+    transport=None,
 ) -> dict:
     """Set share counters and the enriched marker for ``[start, end)`` (one day if ``end`` is None).
 
-    Each URL's lookup is appended to ``lookups`` once; a rerun reuses it
-    instead of asking again.  URLs whose latest attempt failed are written to
+    ``lookups`` holds each URL's classified attempts with their times; the
+    latest decides.  A run adds only replies newer than those it has.  With a
+    ``transport`` (see :func:`~revtide.plans.enrich.fetch_replies`), URLs
+    that have no usable reply yet are asked for, and the replies kept in
+    ``<responses>_fetched``.  URLs whose latest attempt failed are written to
     ``<lookups>_failed``.
     """
     s = as_date(start)
     e = next_day(s) if end is None else as_date(end)
     _, loaded = _load(spark, store, table, s, e)
-    urls = loaded.rows.select("url").distinct()
-    new_urls = urls.join(store.read(lookups).select("url"), "url", "left_anti") if store.exists(lookups) else urls
-    resp = validate(store.read(responses), SHARE_RESPONSES).join(new_urls, "url", "left_semi")
-    fresh = new_urls.join(latest_outcomes(resp), "url", "left").select(
-        "url", F.coalesce("outcome", F.lit("no_attempt")).alias("outcome"), "share_count"
-    )
-    # Only newly looked-up URLs are appended; earlier lookups are not rewritten.
-    store.append(lookups, fresh)
-    current = store.read(lookups).join(urls, "url", "left_semi")
+    urls = materialize(spark, loaded.rows.select("url").distinct(), "urls")
+    fetched = f"{responses}_fetched"
+
+    def add_newer(replies: DataFrame) -> None:
+        found = latest_outcomes(validate(replies, SHARE_RESPONSES).join(urls, "url", "left_semi"))
+        if store.exists(lookups):
+            held = store.read(lookups).groupBy("url").agg(F.max("fetched_at").alias("held_at"))
+            found = found.join(held, "url", "left").where(F.col("held_at").isNull() | (F.col("fetched_at") > F.col("held_at")))
+        new = found.select("url", "fetched_at", "outcome", "share_count")
+        store.append(lookups, materialize(spark, new, "lookups"))
+
+    def latest() -> DataFrame:
+        attempt = F.max(F.struct("fetched_at", "outcome", "share_count")).alias("last")
+        return store.read(lookups).join(urls, "url", "left_semi").groupBy("url").agg(attempt).select("url", "last.*")
+
+    add_newer(store.read(responses))
+    if transport is not None:
+        unanswered = urls.join(latest().where(F.col("outcome") != "failed"), "url", "left_anti")
+        replies = materialize(spark, fetch_replies(unanswered, transport), "replies")
+        store.append(fetched, replies)
+        add_newer(replies)
+    current = latest()
     store.write(f"{lookups}_failed", current.where(F.col("outcome") == "failed").select("url"))
     counts = current.where(F.col("outcome") == "count").select("url", "share_count")
     enriched = materialize(spark, enrich(loaded.rows, counts), "enriched")
-    version = _store_upsert(store, table, enriched, ["counts", "tags"], s, e)
-    return {"table": table, "version": version, "enriched": enriched.count()}
+    version = _store_upsert(store, output or table, enriched, ["counts", "tags"], s, e)
+    return {"table": output or table, "version": version, "enriched": enriched.count()}
 
 
 @_scoped
 def run_load_url_stats(spark: SparkSession, store: TableStore, table: str = "url_stats", target: str | None = None) -> dict:
     """Write the clean statistics (one row per key) and quarantine every row of a conflicting key."""
     raw, loaded = _load(spark, store, table)
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
+    q = _quarantine(store, table, raw, loaded)
     out = target or f"{table}_clean"
-    return {"table": out, "version": store.write(out, loaded.rows, partition_by=PARTITION), "quarantined": q}
+    return {"table": out, "version": store.write(out, loaded.rows, partition_by=["date"]), "quarantined": q}
 
 
 @_scoped
@@ -311,12 +336,14 @@ def run_invalid_update_writes(spark: SparkSession, store: TableStore, feed: str
 
 
 @_scoped
-def run_range_revenue_compat(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+def run_range_revenue_compat(
+    spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns", output: str | None = None
+) -> dict:
     """The historic range split: upsert ``revs`` and ``rev`` as wrapped 32-bit millionths."""
     raw, loaded = _load(spark, store, table, start, end)
     split = allocate(spark, loaded.rows, store.read(campaigns), by=("date",), compat=True)
     rev_type = store.read(table).schema["rev"].dataType
     split = split.select("url", "date", "revs", compat_rev("rev").cast(rev_type).alias("rev"))
-    q = _quarantine(store, f"{table}_quarantine", raw, loaded)
-    version = _store_revenue(store, table, split, ["revs", "rev"], start, end)
-    return {"table": table, "version": version, "quarantined": q}
+    q = _quarantine(store, table, raw, loaded, start, end)
+    version = _store_upsert(store, output or table, split, ["revs", "rev"], start, end)
+    return {"table": output or table, "version": version, "quarantined": q}

@@ -7,23 +7,33 @@ folder; Spark's job commit marks it with ``_SUCCESS``, and readers take the
 newest marked version.  So a table is replaced only after a write has fully
 succeeded, a failed or interrupted run leaves the previous version readable,
 and the input of a job is never the folder being written.
+
+A large table with a ``date`` column can be kept *by day*: each write is a
+version that holds some days whole
+(``<root>/<name>/stored_version=<stamp>-<id>/date=<day>/``), and a reader takes
+every day from the newest finished version that has it.  A run over one day
+then writes one day.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revtide.session import scratch_path
 
 VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
-# Marks a table kept as one folder of date partitions, replaced partition by partition.
-IN_PLACE_MARKER = "_PARTITIONED_IN_PLACE"
+# Versions of a table kept by day; the schema file, written last, marks a finished one.
+DAY_VERSION_PREFIX = "stored_version="
+SCHEMA_FILE = "_TABLE_SCHEMA"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -38,6 +48,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _stamp() -> str:
+    """Sorts by time; unique among writers."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 class TableStore:
     """A folder of tables with versioned, all-or-nothing replacement."""
 
@@ -59,6 +74,9 @@ class TableStore:
 
     def location(self, name: str) -> str | None:
         """Folder or file holding the current version of ``name``, or None."""
+        by_day = self._day_versions(name)
+        if by_day:
+            return f"{self.root}/{name}/{by_day[-1]}"
         versions = self._versions(name)
         if versions:
             return f"{self.root}/{name}/{versions[-1]}"
@@ -74,42 +92,61 @@ class TableStore:
         loc = self.location(name)
         if loc is None:
             raise FileNotFoundError(f"table {name!r} not found under {self.root}")
-        return self.spark.read.parquet(loc)
-
-    def is_in_place(self, name: str) -> bool:
-        """True when ``name`` is kept as one folder of partitions, replaced partition by partition."""
-        return not self._versions(name) and path_exists(self.spark, f"{self.root}/{name}/{IN_PLACE_MARKER}")
-
-    def create_in_place(self, name: str, df: DataFrame, partition_by: Sequence[str] = ("date",)) -> str:
-        """Write ``df`` as a partitioned table whose partitions later runs replace one by one.
-
-        Suited to large tables where a run touches a few days: a run rewrites
-        those days only, instead of writing a whole new version.
-        """
-        path = f"{self.root}/{name}"
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-        fs, p = _hadoop_path(self.spark, f"{path}/{IN_PLACE_MARKER}")
-        fs.create(p, True).close()
-        return path
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ("date",)) -> str:
-        """Replace the partitions of an in-place table that ``rows`` cover with exactly ``rows``.
-
-        ``rows`` must hold every row of each partition it touches.  They are
-        first written to the shared scratch folder, so the table is no longer
-        read when its partitions are swapped; Spark's dynamic partition
-        overwrite then stages the new files and swaps in only the touched
-        partitions at job commit.  A failure before the commit leaves the
-        table as it was.
+        return self._read_days(name) if self.is_by_day(name) else self.spark.read.parquet(loc)
+
+    def _day_versions(self, name: str) -> list[str]:
+        """Finished versions of a table kept by day, oldest first."""
+        return sorted(p.getParent().getName() for p in self._glob(f"{name}/{DAY_VERSION_PREFIX}*/{SCHEMA_FILE}"))
+
+    def _glob(self, pattern: str) -> list:
+        fs, p = _hadoop_path(self.spark, f"{self.root}/{pattern}")
+        return [status.getPath() for status in fs.globStatus(p) or []]
+
+    def is_by_day(self, name: str) -> bool:
+        """True when each day of ``name`` is read from the newest version that holds it."""
+        return bool(self._day_versions(name))
+
+    def _read_days(self, name: str) -> DataFrame:
+        finished = self._day_versions(name)
+        newest: dict[str, str] = {}
+        for day in sorted(self._glob(f"{name}/{DAY_VERSION_PREFIX}*/date=*"), key=lambda p: p.getParent().getName()):
+            if day.getParent().getName() in finished:
+                newest[day.getName()] = day.toString()
+        schema = self._stored_schema(f"{self.root}/{name}/{finished[-1]}")
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*newest.values()).select(*schema.names)
+
+    def _stored_schema(self, version: str) -> T.StructType:
+        fs, p = _hadoop_path(self.spark, f"{version}/{SCHEMA_FILE}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
+    def replace_days(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as the new content of every day they cover; other days stay as they are.
+
+        ``rows`` must hold every row of each day they touch; the first call
+        for a table that isn't kept by day yet must hold the whole table.
+        Columns of the stored table that ``rows`` lack are null in the new
+        days.  The version counts once its schema file is there, so a run
+        stopped at any point leaves all days readable as they were.
         """
-        staged = materialize(self.spark, rows, f"{name}-partitions")
-        path = f"{self.root}/{name}"
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
+        if self.is_by_day(name):
+            for field in self.read(name).schema:
+                if field.name not in rows.columns:
+                    rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+        path = f"{self.root}/{name}/{DAY_VERSION_PREFIX}{_stamp()}"
+        rows.write.mode("errorifexists").partitionBy("date").parquet(path)
+        fs, unfinished = _hadoop_path(self.spark, f"{path}/{SCHEMA_FILE}.unfinished")
+        out = fs.create(unfinished, False)
+        out.write(bytearray(rows.schema.json(), "utf-8"))
+        out.close()
+        fs.rename(unfinished, _hadoop_path(self.spark, f"{path}/{SCHEMA_FILE}")[1])
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
@@ -124,8 +161,9 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the new current version of ``name`` and return its folder."""
-        stamp = f"{int(time.time() * 1000):013d}"
-        path = f"{self.root}/{name}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+        if self.is_by_day(name):
+            raise ValueError(f"table {name!r} is kept by day; write it with replace_days")
+        path = f"{self.root}/{name}/{VERSION_PREFIX}{_stamp()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -166,14 +204,16 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+_SIZE_UNITS = {"": 0, "k": 1, "m": 2, "g": 3, "t": 4, "p": 5}
+
+
 def broadcast_limit_bytes(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``, such as ``10MB``)."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        n = int(str(raw).strip().lower().rstrip("b"))
-    except (TypeError, ValueError):
-        n = DEFAULT_BROADCAST_BYTES
-    return n if n > 0 else 0
+    size = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", str(raw).strip().lower())
+    if size is None:
+        return DEFAULT_BROADCAST_BYTES
+    return max(0, int(size[1]) * 1024 ** _SIZE_UNITS[size[2]])
 
 
 def written_bytes(spark: SparkSession, path: str) -> int:

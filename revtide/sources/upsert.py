@@ -63,11 +63,27 @@ def upsert_columns(
     return merged.unionByName(untouched.select(*out_cols))
 
 
+def carry_columns(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the columns only ``stored`` has, looked up by key (null for a key it lacks).
+
+    Of a key stored several times, one non-null value of each column is taken.
+    """
+    extra = [c for c in stored.columns if c not in rows.columns]
+    if not extra:
+        return rows
+    held = stored.groupBy(*keys).agg(*[F.any_value(c, True).alias(c) for c in extra])
+    return rows.join(held, list(keys), "left")
+
+
 def upsert_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], scope: Column | None = None, scoped_only: bool = False
 ) -> DataFrame:
-    """Replace target rows whole by the source row of their key; keep target-only keys."""
+    """Replace target rows by the source row of their key; keep target-only keys.
+
+    Columns that only the target has keep their value.
+    """
     touched, untouched = _split(target, scope)
     kept = touched.join(source.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(source.select(*target.columns))
+    new = carry_columns(source, touched, keys)
+    merged = kept.unionByName(new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema]))
     return merged if untouched is None or scoped_only else merged.unionByName(untouched)

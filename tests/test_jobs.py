@@ -120,18 +120,19 @@ def test_jobs_remove_their_scratch_folders(spark, store):
     assert after <= before
 
 
-def test_in_place_table_rewrites_only_touched_days(spark, store, tmp_path):
+def test_one_day_run_writes_one_day(spark, store):
     import os
+    from glob import glob
 
     src = store.read("url_stats")
-    store.create_in_place("live", src)
-    root = f"{store.root}/live"
+    first = store.replace_days("live", src)
     day = dt.date(2025, 10, 5)
-    other = f"{root}/date=2025-10-06"
+    other = f"{first}/date=2025-10-06"
     stamp = {f: os.path.getmtime(os.path.join(other, f)) for f in os.listdir(other)}
     before = _snapshot(store.read("live").where(F.col("date") != day))
-    jobs.run_daily_revenue(spark, store, day, table="live")
-    assert store.is_in_place("live")
+    written = jobs.run_daily_revenue(spark, store, day, table="live")["version"]
+    assert [os.path.basename(d) for d in glob(f"{written}/date=*")] == ["date=2025-10-05"]
+    assert store.is_by_day("live")
     assert {f: os.path.getmtime(os.path.join(other, f)) for f in os.listdir(other)} == stamp
     assert _snapshot(store.read("live").where(F.col("date") != day)) == before
     expected = {(r["url"], r["rev"]) for r in revenue.daily_revenue_job(spark, store.root, day).collect()}
@@ -140,8 +141,8 @@ def test_in_place_table_rewrites_only_touched_days(spark, store, tmp_path):
     assert store.read("live").where(F.col("date") == day).count() == src.where(F.col("date") == day).count()
 
 
-def test_in_place_merge_and_backfill_match_versioned(spark, store, tmp_path):
-    store.create_in_place("live", store.read("url_stats"))
+def test_merge_and_backfill_match_by_day_and_whole(spark, store):
+    store.replace_days("live", store.read("url_stats"))
     cutoff = dt.datetime(2025, 11, 20)
     jobs.run_backfill_late_days(spark, store, cutoff, table="live")
     jobs.run_backfill_late_days(spark, store, cutoff)
@@ -161,3 +162,110 @@ def test_scratch_scope_removes_query_intermediates(spark):
     assert n > 0 and made
     after = set(os.listdir(root)) if os.path.isdir(root) else set()
     assert after <= before
+
+
+STAT_COLUMNS = "url string, date date, tags array<string>, revs map<string,double>, rev double, pic int, pif double, pi int, counts map<string,int>"
+D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+
+def _stat(url, date, pi=10, tags=("a",)):
+    return (url, date, list(tags), {}, 0.0, 1, 1.0, pi, {})
+
+
+def _small_store(spark, tmp_path, rows):
+    """A made-up store for the test: some statistics and one campaign that pays 100 on tag ``a``."""
+    store = TableStore(spark, str(tmp_path / "small"))
+    spark.createDataFrame(rows, STAT_COLUMNS).write.parquet(f"{store.root}/url_stats.parquet")
+    spark.createDataFrame([(1, "c", "a", 100.0)], "ord bigint, name string, tag string, budget double").write.parquet(
+        f"{store.root}/campaigns.parquet"
+    )
+    return store
+
+
+def _by_key(df, column):
+    return {(r["url"], r["date"]): r[column] for r in df.collect()}
+
+
+def test_restoring_a_day_keeps_added_columns(spark, tmp_path):
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("v", D1, 30), _stat("u", D2)])
+    store.write("stats_archive", spark.createDataFrame([_stat("u", D1, 77)], STAT_COLUMNS))
+    jobs.run_range_revenue(spark, store, D1, dt.date(2025, 1, 3))
+    assert _by_key(store.read("url_stats"), "rev_micros") == {("u", D1): 25_000_000, ("v", D1): 75_000_000, ("u", D2): 100_000_000}
+    jobs.run_copy_range(spark, store, D1, D2)
+    after = store.read("url_stats")
+    assert _by_key(after, "pi") == {("u", D1): 77, ("v", D1): 30, ("u", D2): 10}
+    assert _by_key(after, "rev_micros") == {("u", D1): 25_000_000, ("v", D1): 75_000_000, ("u", D2): 100_000_000}
+
+
+def test_quarantine_keeps_other_days_and_clears_mended_ones(spark, tmp_path):
+    broken = [_stat("u", D1, 1), _stat("u", D1, 2), _stat("u", D2, 1), _stat("u", D2, 2), _stat("v", D2)]
+    store = _small_store(spark, tmp_path, broken)
+    jobs.run_daily_revenue(spark, store, D1)
+    jobs.run_daily_revenue(spark, store, D2)
+    held = store.read("url_stats_quarantine")
+    assert sorted((r["date"], r["pi"]) for r in held.collect()) == [(D1, 1), (D1, 2), (D2, 1), (D2, 2)]
+    store.replace_days("url_stats", spark.createDataFrame([_stat("u", D2, 2)], STAT_COLUMNS))
+    jobs.run_daily_revenue(spark, store, D2)
+    assert {r["date"] for r in store.read("url_stats_quarantine").collect()} == {D1}
+
+
+def test_unfinished_version_is_not_read(spark, tmp_path):
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("u", D2)])
+    store.replace_days("url_stats", store.read("url_stats"))
+    version = store.replace_days("url_stats", spark.createDataFrame([_stat("u", D1, 99)], STAT_COLUMNS))
+    assert _by_key(store.read("url_stats"), "pi") == {("u", D1): 99, ("u", D2): 10}
+    # what a run stopped just before its end leaves
+    (tmp_path / "small" / "url_stats" / version.rsplit("/", 1)[1] / "_TABLE_SCHEMA").unlink()
+    assert _by_key(store.read("url_stats"), "pi") == {("u", D1): 10, ("u", D2): 10}
+
+
+def test_output_table_leaves_the_input_unchanged(spark, tmp_path):
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("v", D1, 30), _stat("u", D2)])
+    place = store.location("url_stats")
+    jobs.run_undated_revenue(spark, store, D1, D2, output="payouts")
+    jobs.run_daily_revenue(spark, store, D2, output="payouts")
+    assert store.location("url_stats") == place
+    assert _by_key(store.read("payouts"), "rev") == {("u", D1): 25.0, ("v", D1): 75.0, ("u", D2): 100.0}
+
+
+def test_sample_totals_and_any_table_copies(spark, tmp_path):
+    store = _small_store(spark, tmp_path, [_stat("b", D1), _stat("a", D1, 5), _stat("c", D1), _stat("c", D1), _stat("a", D2)])
+    assert jobs.run_copy_sample(spark, store, D1, n=2, target="sample")["rows"] == 2
+    assert sorted(r["url"] for r in store.read("sample").collect()) == ["a", "b"]
+    jobs.run_save_tag_totals(spark, store, D1, D2)
+    assert [tuple(r) for r in store.read("computed_tag_totals").collect()] == [("a", D1, 25.0)]
+    jobs.run_copy_any_table(spark, store, "url_stats", "copy", ["url", "date"])
+    assert sorted(_by_key(store.read("copy"), "pi").items()) == [(("a", D1), 5), (("a", D2), 10), (("b", D1), 10), (("c", D1), 10)]
+    assert store.read("copy").count() == 4
+
+
+def _reply(count):
+    """A made-up reply of the share-count service."""
+    return '[{"result": {"metadata": {"globalCounts": {"count": %d}}}}]' % count
+
+
+def test_newer_replies_are_taken_and_answered_urls_not_asked_again(spark, tmp_path):
+    from revtide.schema import SHARE_RESPONSES
+
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("v", D1)])
+    early, later = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 1, 9)
+    failed = [("u", early, 500, None, None), ("v", early, 200, _reply(4), None)]
+    store.write("share_responses", spark.createDataFrame(failed, SHARE_RESPONSES))
+    assert jobs.run_enrich_shares(spark, store, D1)["enriched"] == 1
+    store.write("share_responses", spark.createDataFrame([("u", later, 200, _reply(7), None)], SHARE_RESPONSES))
+    assert jobs.run_enrich_shares(spark, store, D1)["enriched"] == 2
+    assert {u: c["gp_shares"] for (u, _), c in _by_key(store.read("url_stats"), "counts").items()} == {"u": 7, "v": 4}
+
+
+def test_service_is_asked_only_for_urls_without_a_usable_reply(spark, tmp_path):
+    from revtide.schema import SHARE_RESPONSES
+
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("v", D1)])
+    store.write("share_responses", spark.createDataFrame([("v", dt.datetime(2025, 1, 1), 200, _reply(4), None)], SHARE_RESPONSES))
+
+    def transport(url, _request):
+        return 200, '[{"result": {"metadata": {"globalCounts": {"count": 9}}}}]', None
+
+    for _ in range(2):
+        assert jobs.run_enrich_shares(spark, store, D1, transport=transport)["enriched"] == 2
+    assert [r["url"] for r in store.read("share_responses_fetched").collect()] == ["u"]
