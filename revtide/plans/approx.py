@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revtide.operators.tags import tag_weights, tag_totals
 from revtide.plans.common import CLEAN_URL_STATS_SQL, stats_rows
+from revtide.sources.tables import materialize, read_table
+from revtide.sources.url_stats import in_range
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -46,37 +48,37 @@ def approx_top_urls(spark: SparkSession, base_dir: str, start=None, end=None, sh
     """
     rows = stats_rows(spark, base_dir, start, end)
     pi = F.coalesce(F.col("pi").cast("double"), F.lit(0.0))
-    per_url = rows.groupBy("url").agg(F.sum(pi).alias("pi_estimate"))
-    total = rows.agg(F.sum(pi)).first()[0] or 0.0
+    per_url = materialize(spark, rows.groupBy("url").agg(F.sum(pi).alias("pi_estimate")), "url-totals")
+    total = per_url.agg(F.sum("pi_estimate")).first()[0] or 0.0
     return per_url.where(F.col("pi_estimate") > F.lit(share * total))
 
 
 def forecast_tag_totals(
     spark: SparkSession, base_dir: str, horizon: int = 7, window: int = 28, end=None
 ) -> DataFrame:
-    """Next days' weighted impression totals per tag, one row per tag and forecast day.
-
-    The forecast is the median of the tag's daily totals over the last
-    ``window`` days of history (a day without the tag counts as 0), the same
-    for every forecast day.  Page traffic is heavy-tailed and has no strong
-    weekly rhythm: over rolling origins on the stored history, this level
-    was closer to the following week than the last day's total or
-    same-weekday means.  History ends at the latest stored day, or before
+    """Next days' tag totals, shaped like ``tag_totals``: one row per tag and forecast day.
+
+    They stand in as denominators of the budget split before a day is
+    complete, so they answer "how much weight has this tag on a day that
+    carries it": the upper quartile of the tag's last ``window`` daily totals
+    above 0, however long ago, the same for every forecast day.  It leans
+    high because a denominator that is too low overspends a budget without
+    limit, while one too high leaves part of it.  A tag that never had
+    weight gets 0.  History ends at the latest stored day, or before
     ``end``.
     """
-    rows = stats_rows(spark, base_dir, None, end)
-    last = rows.agg(F.max("date")).first()[0]
+    last = in_range(read_table(spark, base_dir, "url_stats"), None, end).agg(F.max("date")).first()[0]
     if last is None:
         raise ValueError("no history to forecast from")
-    first = last - dt.timedelta(days=window - 1)
-    totals = tag_totals(rows.where(F.col("date") >= F.lit(first)), by=("date",))
-    # every tag seen in the window gets one row per day of the window
-    days = F.array(*[F.lit(first + dt.timedelta(days=i)) for i in range(window)])
-    dense = totals.select("tag").distinct().select("tag", F.explode(days).alias("date"))
-    daily = dense.join(totals, ["tag", "date"], "left").select("tag", F.coalesce("pi", F.lit(0.0)).alias("pi"))
-    level = daily.groupBy("tag").agg(F.median("pi").alias("pi_forecast"))
+    totals = tag_totals(stats_rows(spark, base_dir, None, end), by=("date",))
+    weighty = F.col("pi") > 0
+    newest_first = Window.partitionBy("tag", weighty).orderBy(F.col("date").desc())
+    recent = totals.withColumn("nth", F.row_number().over(newest_first))
+    level = recent.groupBy("tag").agg(
+        F.coalesce(F.percentile(F.when(weighty & (F.col("nth") <= window), F.col("pi")), 0.75), F.lit(0.0)).alias("pi")
+    )
     ahead = F.array(*[F.lit(last + dt.timedelta(days=i)) for i in range(1, horizon + 1)])
-    return level.select("tag", F.explode(ahead).alias("date"), "pi_forecast")
+    return level.select("tag", F.explode(ahead).alias("date"), "pi")
 
 
 # Reference SQL (DuckDB) of the exact reach counts and heavy hitters, for the tests.

@@ -64,30 +64,36 @@ def _daily_totals(spark, base):
     return p.reindex(pd.date_range(p.index.min(), p.index.max()).date).fillna(0.0)
 
 
-def test_forecast_is_window_median(spark):
-    base = data_dir("sf0.001")
+def test_forecast_is_upper_quartile_of_days_with_weight(spark):
+    base = data_dir("sf0.01")
     out = approx.forecast_tag_totals(spark, base, horizon=7, window=28).toPandas()
-    p = _daily_totals(spark, base).iloc[-28:]
-    assert len(out) == 7 * out["tag"].nunique()
-    assert {c for c in p.columns if p[c].sum() != 0} <= set(out["tag"])
+    p = _daily_totals(spark, base)
+    assert list(out.columns) == ["tag", "date", "pi"]
+    assert set(out["tag"]) == set(p.columns) and len(out) == 7 * len(p.columns)
     for tag, grp in out.groupby("tag"):
-        assert math.isclose(grp["pi_forecast"].iloc[0], float(p[tag].median()), rel_tol=1e-9, abs_tol=1e-9)
-        assert grp["pi_forecast"].nunique() == 1
+        days = p[tag][p[tag] > 0].iloc[-28:]
+        assert math.isclose(grp["pi"].iloc[0], float(days.quantile(0.75)) if len(days) else 0.0, rel_tol=1e-9)
+        assert grp["pi"].nunique() == 1
 
 
-def test_forecast_beats_last_day_on_held_out_weeks(spark):
+def test_forecast_spends_budgets_better_on_held_out_weeks(spark):
+    """The part of each due budget spent wrongly, against the last day's totals and a median over all days."""
     base = data_dir("sf0.01")
     p = _daily_totals(spark, base).drop(columns=["invalid"], errors="ignore")
     last = p.index[-1]
-    err_fc = err_naive = 0.0
+
+    def misspent(actual, forecast):
+        return min(1.0, abs(actual / forecast - 1.0)) if forecast > 0 else 1.0
+
+    wrong = {"forecast": 0.0, "last day": 0.0, "median of all days": 0.0}
     for weeks_back in (1, 2, 3):
         cut = last - dt.timedelta(days=7 * weeks_back - 1)
-        fc = approx.forecast_tag_totals(spark, base, horizon=7, end=cut).toPandas()
-        fc = fc[fc["tag"] != "invalid"].pivot_table(index="date", columns="tag", values="pi_forecast")
-        actual = p.loc[[d for d in p.index if cut <= d < cut + dt.timedelta(days=7)]]
-        naive = p.loc[[d for d in p.index if d < cut]].iloc[-1]
-        for tag in actual.columns:
-            f = fc[tag].reindex(actual.index).fillna(0.0).values if tag in fc.columns else 0.0
-            err_fc += abs(actual[tag].values - f).sum()
-            err_naive += abs(actual[tag].values - naive[tag]).sum()
-    assert err_fc < err_naive
+        level = approx.forecast_tag_totals(spark, base, horizon=1, end=cut).toPandas().set_index("tag")["pi"]
+        before = p.loc[[d for d in p.index if d < cut]]
+        for day in [d for d in p.index if cut <= d < cut + dt.timedelta(days=7)]:
+            for tag, actual in p.loc[day].items():
+                if actual > 0:
+                    wrong["forecast"] += misspent(actual, level.get(tag, 0.0))
+                    wrong["last day"] += misspent(actual, before[tag].iloc[-1])
+                    wrong["median of all days"] += misspent(actual, before[tag].iloc[-28:].median())
+    assert wrong["forecast"] < min(wrong["last day"], wrong["median of all days"]), wrong
