@@ -22,8 +22,8 @@ def stats_rows(spark: SparkSession, base_dir: str, start=None, end=None, table:
     return in_range(stats(spark, base_dir, table).rows, start, end)
 
 
-def split_input(spark: SparkSession, base_dir: str, start=None, end=None, table: str = "url_stats") -> DataFrame:
-    """Clean rows of ``[start, end)`` written once to the shared scratch folder.
+def split_input(spark: SparkSession, base_dir: str, start=None, end=None, table: str = "url_stats", columns=("*",)) -> DataFrame:
+    """Clean rows of ``[start, end)``, or some of their columns, written once to the shared scratch folder.
 
     The budget split reads its input twice (totals, then shares); reading a
     written copy costs one shuffle and one write instead of running the
@@ -31,7 +31,7 @@ def split_input(spark: SparkSession, base_dir: str, start=None, end=None, table:
     """
     from revtide.sources.tables import materialize
 
-    return materialize(spark, stats_rows(spark, base_dir, start, end, table), "split-input")
+    return materialize(spark, stats_rows(spark, base_dir, start, end, table).select(*columns), "split-input")
 
 
 def day_rows(spark: SparkSession, base_dir: str, day, table: str = "url_stats") -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from revtide.functions.columns import MICROS_PER_HOUR, utc_day_micros
 from revtide.operators import feed as ops
 from revtide.operators.allocation import allocate
-from revtide.operators.tags import tag_totals
+from revtide.operators.tags import tag_weights
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, stats
 from revtide.schema import VALUE_COLUMNS
 from revtide.sources.tables import materialize, read_table, small_side
+from revtide.sources.url_stats import load_url_stats
 
 # Dates above which the set of late dates is joined by shuffle instead of broadcast.
 MAX_BROADCAST_DATES = 1_000_000
@@ -95,15 +96,34 @@ def update_lag_by_day(spark: SparkSession, base_dir: str, grace_hours: float = 2
     )
 
 
+# Rounding that sums of doubles may show, relative to the weights summed.
+SUM_ROUNDING = 1e-12
+
+
 def late_write_total_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(date, tag) totals that the write feed changes: before and after the merge."""
-    before = tag_totals(stats(spark, base_dir).rows, by=("date",)).withColumnRenamed("pi", "before")
-    after = tag_totals(merge_stat_updates(spark, base_dir), by=("date",)).withColumnRenamed("pi", "after")
-    j = before.join(after, ["date", "tag"], "full")
-    b = F.coalesce("before", F.lit(0.0))
-    a = F.coalesce("after", F.lit(0.0))
-    same = F.abs(b - a) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(b), F.abs(a))
-    return j.select("date", "tag", b.alias("before"), a.alias("after")).where(~same)
+    """(date, tag) totals that the write feed changes: before and after the merge.
+
+    One pass over the merge gives every row's weight before and after.
+    Whether a total changed is read from the changed rows alone, so a small
+    change shows in a total of any size.
+    """
+    cells = ops.reduce_writes(ops.normalised_writes(updates(spark, base_dir)))
+    rows = ops.merge_with_stored(stats(spark, base_dir), cells)
+    used = ("tags", "pi", "pif")
+    is_new = F.col("stored_row").isNull()
+    changed = is_new | ~F.struct(*used).eqNullSafe(F.struct(*[F.col(f"stored_row.{c}").alias(c) for c in used]))
+    after = F.struct(F.lit(1.0).alias("sign"), *used)
+    before = F.struct(F.lit(-1.0).alias("sign"), *[F.col(f"stored_row.{c}").alias(c) for c in used])
+    versions = rows.select("date", changed.alias("changed"), F.inline(F.when(is_new, F.array(after)).otherwise(F.array(before, after))))
+    per_tag = tag_weights(versions, keep=("date", "changed", "sign"))
+    moved = F.when(F.col("changed"), F.col("weight")).otherwise(0.0)
+    totals = per_tag.groupBy("date", "tag").agg(
+        F.sum(F.when(F.col("sign") < 0, F.col("weight")).otherwise(0.0)).alias("before"),
+        F.sum(F.when(F.col("sign") > 0, F.col("weight")).otherwise(0.0)).alias("after"),
+        F.sum(F.col("sign") * moved).alias("change"),
+        F.sum(F.abs(moved)).alias("moved"),
+    )
+    return totals.where(F.abs("change") > F.lit(SUM_ROUNDING) * F.col("moved")).select("date", "tag", "before", "after")
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,16 +151,22 @@ def late_dates(spark: SparkSession, base_dir: str, cutoff: dt.datetime) -> DataF
     return updates(spark, base_dir).where(F.col("written_at") > _cutoff_col(cutoff)).select("date").distinct()
 
 
+def merged_dates(spark: SparkSession, base_dir: str, dates: DataFrame) -> DataFrame:
+    """The merged statistics of some dates (a one-column frame)."""
+    stored = load_url_stats(read_table(spark, base_dir, "url_stats").join(dates, "date", "left_semi"))
+    writes = ops.normalised_writes(updates(spark, base_dir).join(dates, "date", "left_semi"))
+    return ops.merge_cells(stored, ops.reduce_writes(writes))[0]
+
+
 def backfill_late_days_job(spark: SparkSession, base_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Merge the feed, then redo the budget split of every date written after ``cutoff``."""
     c = default_cutoff(spark, base_dir) if cutoff is None else cutoff
     dates = small_side(spark, late_dates(spark, base_dir, c), "late_dates", MAX_BROADCAST_DATES)
-    # The merge is written once to the scratch folder: the split reads its
-    # rows twice (totals, then shares), and recomputing would repeat both
-    # of the merge's shuffles.
-    merged = materialize(spark, merge_stat_updates(spark, base_dir).join(dates, "date", "left_semi"), "merged")
-    rows = merged
-    out = allocate(spark, rows, campaigns(spark, base_dir), by=("date",))
+    # Both inputs lose the other dates before their first shuffle.  The merge
+    # is written once to the scratch folder: the split reads its rows twice
+    # (totals, then shares), and recomputing would repeat the merge's shuffles.
+    merged = materialize(spark, merged_dates(spark, base_dir, dates), "merged")
+    out = allocate(spark, merged, campaigns(spark, base_dir), by=("date",))
     return out.select("url", "date", "revs", "rev")
 
 

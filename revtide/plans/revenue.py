@@ -33,8 +33,8 @@ from revtide.sources.tables import small_side
 from revtide.sources.url_stats import in_range
 
 
-# Campaigns a report may list; the campaign table is configuration, not data.
-MAX_CAMPAIGNS = 100_000
+# What the reports built on tag totals read of the statistics.
+TOTALS_INPUT = ("date", "tags", "pi", "pif")
 
 # (date, campaign tag) totals above which they are joined by shuffle instead of broadcast.
 MAX_BROADCAST_TOTALS = 5_000_000
@@ -126,15 +126,15 @@ def revenue_rerun_diff(spark: SparkSession, base_dir: str, day=None) -> DataFram
 
 def campaign_matches(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """One row per (row, campaign whose tag it carries); unmatched rows once with nulls."""
-    out = _range_split(spark, base_dir, start, end)
-    return out.select(*KEY, F.explode_outer("matched").alias("m")).select(
-        *KEY, F.col("m.ord").alias("ord"), F.col("m.name").alias("name"), F.col("m.tag").alias("tag")
-    )
+    camp = campaign_table(campaigns(spark, base_dir)).select("ord", "name", "tag")
+    paid_tags = camp.agg(F.collect_set("tag").alias("tags")).scalar()
+    rows = stats_rows(spark, base_dir, start, end).select(*KEY, F.array_intersect("tags", paid_tags).alias("hit"))
+    return rows.select(*KEY, F.explode_outer("hit").alias("tag")).join(camp, "tag", "left").select(*KEY, "ord", "name", "tag")
 
 
 def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Per (date, campaign): rows reached, their weight and the budget spent."""
-    rows = split_input(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end, columns=TOTALS_INPUT)
     camp = campaign_table(campaigns(spark, base_dir))
     totals = campaign_tag_totals(rows, camp, ("date",)).join(camp, "tag").select("date", "tag", "ord", "total", "budget")
     totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)
@@ -143,7 +143,7 @@ def campaign_daily_spend(spark: SparkSession, base_dir: str, start=None, end=Non
     reach = exploded.join(totals, ["date", "tag"]).groupBy("date", "ord").agg(
         F.count(F.lit(1)).alias("matched_rows"), F.sum("w").alias("total_weight"), F.sum(share).alias("spent")
     )
-    grid = campaign_grid(spark, rows.select("date").distinct(), campaigns(spark, base_dir))
+    grid = campaign_grid(rows, camp)
     res = grid.join(reach, ["date", "ord"], "left")
     return res.select(
         "date",
@@ -172,41 +172,24 @@ def campaign_statement(spark: SparkSession, base_dir: str, start=None, end=None)
     )
 
 
-def campaign_grid(spark: SparkSession, days: DataFrame, campaigns_df: DataFrame) -> DataFrame:
-    """Every (date, campaign) pair: each date row expands the campaign list in place.
+def campaign_grid(rows: DataFrame, camp: DataFrame) -> DataFrame:
+    """Every (date, campaign) pair of the dates in ``rows``.
 
-    The campaign list is configuration: it is read once, under an explicit
-    row bound, and inlined as a literal array, so the grid needs no join.
+    The distinct dates, bounded by the calendar, are a scalar subquery that
+    each campaign row expands, so the grid needs no join and takes any
+    number of campaigns.
     """
-    listed = campaign_table(campaigns_df).orderBy("ord").limit(MAX_CAMPAIGNS + 1).collect()
-    if len(listed) > MAX_CAMPAIGNS:
-        raise ValueError(f"more than {MAX_CAMPAIGNS} campaigns; report them per campaign batch")
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(c["ord"]).cast("bigint").alias("ord"),
-                F.lit(c["name"]).cast("string").alias("name"),
-                F.lit(c["tag"]).cast("string").alias("tag"),
-                F.lit(c["budget"]).cast("double").alias("budget"),
-            )
-            for c in listed
-        ]
-    )
-    if not listed:
-        return days.select("date").where(F.lit(False)).select(
-            "date", F.lit(None).cast("bigint").alias("ord"), F.lit(None).cast("string").alias("name"),
-            F.lit(None).cast("string").alias("tag"), F.lit(None).cast("double").alias("budget"),
-        )
-    return days.select("date", F.inline(items))
+    dates = rows.agg(F.collect_set("date").alias("dates")).scalar()
+    return camp.withColumn("dates", dates).select(F.explode("dates").alias("date"), "ord", "name", "tag", "budget")
 
 
 def unspent_budgets(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Campaign days that spend nothing: ``no_rows`` or ``zero_weight``."""
-    rows = split_input(spark, base_dir, start, end)
+    rows = split_input(spark, base_dir, start, end, columns=TOTALS_INPUT)
     camp = campaign_table(campaigns(spark, base_dir))
     totals = campaign_tag_totals(rows, camp, ("date",)).select("date", "tag", "total")
     totals = small_side(spark, totals, "campaign-totals", MAX_BROADCAST_TOTALS)
-    grid = campaign_grid(spark, rows.select("date").distinct(), campaigns(spark, base_dir))
+    grid = campaign_grid(rows, camp)
     j = grid.join(totals, ["date", "tag"], "left")
     reason = F.when(F.col("total").isNull(), F.lit("no_rows")).when(F.col("total") == 0, F.lit("zero_weight"))
     return j.select("date", "ord", "name", "budget", reason.alias("reason")).where(F.col("reason").isNotNull())

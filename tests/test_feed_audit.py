@@ -181,3 +181,57 @@ def test_url_variants_against_python(spark):
     got = {tuple(r) for r in audit.url_variants_of(df).collect()}
     assert want and got == want
     assert audit.url_variants(spark, data_dir("odd")).columns == ["canonical", "url", "variants", "rows", "pi"]
+
+
+def _stat_row(url, date, pi):
+    return (url, date, ["a"], {}, 0.0, 1.0, 1.0, pi, {})
+
+
+def test_small_change_in_a_large_total_is_listed(spark, tmp_path):
+    """Made-up rows for the test: one write adds 1 to a total of two billion; another changes nothing."""
+    import datetime as dt
+
+    from revtide.plans import feed
+    from revtide.schema import STAT_UPDATES, URL_STATS
+
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    rows = [_stat_row("u", d1, 2_000_000_000), _stat_row("v", d1, 5), _stat_row("v", d2, 5)]
+    spark.createDataFrame(rows, URL_STATS).write.parquet(f"{tmp_path}/url_stats.parquet")
+    writes = []
+    for day, pi in ((d1, 6), (d2, 5)):
+        value = dict(dict.fromkeys(STAT_UPDATES.names), url="v", date=day, pi=pi, written_at=dt.datetime(2025, 1, 3), written_columns=["pi"])
+        writes.append(tuple(value[c] for c in STAT_UPDATES.names))
+    spark.createDataFrame(writes, STAT_UPDATES).write.parquet(f"{tmp_path}/stat_updates.parquet")
+    changes = feed.late_write_total_changes(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in changes] == [(d1, "a", 2_000_000_005.0, 2_000_000_006.0)]
+
+
+def test_late_days_are_chosen_before_the_first_shuffle(spark):
+    from revtide.plans import feed
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    dates = spark.createDataFrame([("2025-10-05",)], "date string").selectExpr("cast(date as date) as date")
+    plan = feed.merged_dates(spark, base, dates)._jdf.queryExecution().optimizedPlan().toString()
+    # both inputs: the aggregation by key stands above the semi-join to the dates
+    assert plan.count("Join LeftSemi") == 2
+    for side in plan.split("Aggregate [url")[1:]:
+        assert "Join LeftSemi" in side
+
+
+def test_campaign_reports_take_many_campaigns(spark, tmp_path):
+    """Made-up campaigns for the test: thousands, of which one has rows to pay."""
+    import datetime as dt
+
+    from revtide.plans import revenue
+    from revtide.schema import URL_STATS
+
+    spark.createDataFrame([_stat_row("u", dt.date(2025, 1, 1), 5)], URL_STATS).write.parquet(f"{tmp_path}/url_stats.parquet")
+    camp = spark.range(3000).selectExpr(
+        "id as ord", "concat('c', id) as name", "if(id = 7, 'a', concat('t', id)) as tag", "100.0D as budget"
+    )
+    camp.write.parquet(f"{tmp_path}/campaigns.parquet")
+    assert revenue.unspent_budgets(spark, str(tmp_path)).where("reason = 'no_rows'").count() == 2999
+    spent = revenue.campaign_daily_spend(spark, str(tmp_path)).where("spent > 0").collect()
+    assert [(r["ord"], r["spent"]) for r in spent] == [(7, 100.0)]
+    assert [tuple(r)[2:] for r in revenue.campaign_matches(spark, str(tmp_path)).collect()] == [(7, "c7", "a")]
