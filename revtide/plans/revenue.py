@@ -71,7 +71,10 @@ def range_revenue_compat_job(spark: SparkSession, base_dir: str, start=None, end
 
 def missing_supplied_totals(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """``(date, tag, rows)`` of campaign tags carried on a day that lack a usable supplied total."""
-    rows = stats_rows(spark, base_dir, start, end)
+    return _missing_totals(spark, base_dir, stats_rows(spark, base_dir, start, end))
+
+
+def _missing_totals(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
     camp = campaign_table(campaigns(spark, base_dir))
     needed = campaign_tag_totals(rows, camp, ("date",))
     supplied = read_table(spark, base_dir, "tag_totals").where(F.col("pi").isNotNull()).select("date", "tag")
@@ -84,8 +87,8 @@ def supplied_totals_revenue_job(spark: SparkSession, base_dir: str, day=None) ->
     Fails before producing anything when a needed total is missing or null.
     """
     d = resolve_day(spark, base_dir, day)
-    missing = missing_supplied_totals(spark, base_dir, d, next_day(d))
-    absent = missing.limit(5).collect()
+    rows = split_input(spark, base_dir, d, next_day(d))
+    absent = _missing_totals(spark, base_dir, rows).limit(5).collect()
     if absent:
         pairs = ", ".join(f"({r['tag']}, {r['date']})" for r in absent)
         raise MissingTotalsError(f"supplied totals missing for {pairs}")
@@ -94,7 +97,7 @@ def supplied_totals_revenue_job(spark: SparkSession, base_dir: str, day=None) ->
         .where(F.col("pi").isNotNull())
         .select("date", "tag", F.col("pi").alias("total"))
     )
-    out = allocate(spark, split_input(spark, base_dir, d, next_day(d)), campaigns(spark, base_dir), by=("date",), totals=totals)
+    out = allocate(spark, rows, campaigns(spark, base_dir), by=("date",), totals=totals)
     return out.select("url", "date", "revs", "rev")
 
 
