@@ -25,10 +25,11 @@ DEFAULT_KEY = "revtide"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 # Card and account numbers, phone numbers, IPv4 addresses, dates, bank accounts and long hexadecimal secrets.
+# A time or zone may follow an ISO date directly, as in 2021-02-28T12:00:00Z.
 NUMBERS = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|[./-]\d)"
+    r"|(?P<date>\d{4}-\d\d-\d\d(?=[Tt]\d\d|Z\b)|(?:\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\w]|[./-]\d))"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w]|-\d)"
     r"|(?P<account>\d(?:[ -]?\d){12,18})(?![\w]|-\d)"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\w]|-\d)"

@@ -34,6 +34,13 @@ def test_values_keep_their_format(value, shape):
     assert NAMES.replace(f"{value}")[0] == new[4:-4]
 
 
+@pytest.mark.parametrize("rest", ["T00:00:00Z", "T0000", "t23:59:59.123+01:00", "Z", " 00:00"])
+def test_date_of_a_timestamp_links_to_the_same_date(rest):
+    date = NAMES.replace("1980-02-01")[0]
+    assert date != "1980-02-01"
+    assert NAMES.replace(f'{{"born": "1980-02-01{rest}"}}') == (f'{{"born": "{date}{rest}"}}', 1)
+
+
 def test_check_digits_stay_valid():
     card = re.sub(r"\D", "", NAMES.replace("4111 1111 1111 1111")[0])
     assert luhn_digit(card[:-1]) == int(card[-1])
@@ -41,7 +48,7 @@ def test_check_digits_stay_valid():
     assert iban_check(bank[:2], bank[4:]) == int(bank[2:4])
 
 
-@pytest.mark.parametrize("text", ["", "in 2021 we had 1234 items", "31.02.2021", "300.1.2.3", "version 1.2.3", "a@b"])
+@pytest.mark.parametrize("text", ["", "in 2021 we had 1234 items", "31.02.2021", "300.1.2.3", "version 1.2.3", "a@b", "1980-02-01Test"])
 def test_other_text_stays(text):
     assert NAMES.replace(text) == (text, 0)
 
