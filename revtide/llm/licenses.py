@@ -1,15 +1,15 @@
 """Licences of files from sparse TF-IDF cosines and directory inheritance.
 
-Every line of a file is compared with short licence statements, and a licence
-file as a whole with them too.  A file without a statement of its own takes
-the licence of the nearest directory above it that holds a licence file.  All
-steps are DataFrame operations.
+Every line of a file is compared with short licence statements, every passage
+that opens like a customary header with those, and a licence file as a whole
+with them all.  A file without a statement of its own takes the licence of the
+nearest directory above it that holds a licence file.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
-import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,62 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+# Titles and further statements of one line.
+STATEMENTS = [
+    *TEMPLATES.items(),
+    ("MIT", "MIT License"),
+    ("MIT", "Licensed under the MIT license."),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "GNU Affero General Public License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("ISC", "ISC License"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-ND-4.0", "Attribution-NoDerivatives 4.0 International"),
+    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"),
+    ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International"),
+]
+_GNU = "free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+# Customary headers, which may spread over lines.
+HEADERS = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-2.0", "free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+]
+# Other endings under which a licence is named in an SPDX tag.
+TAG_ENDINGS = ("", "-only", "-or-later")
+TAG = r"(?i)spdx-license-identifier:(.*)"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.7
-# Words of letters and digits; version numbers stay whole.
-TERM = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
+# Words of letters and digits; version numbers stay whole, and so does a name whose first word is common in German.
+TERM = r"mit licen[cs]e(?![\p{L}\p{N}])|[\p{L}\p{N}]+(?:\.\p{N}+)*"
+OPENING_TERMS = 5
+
+
+def reference_texts() -> list[tuple[str, str, str]]:
+    """``scope, license, text``: what a ``line``, a ``passage``, a whole ``file`` and a ``tag`` are compared with."""
+    names = sorted({name for name, _ in STATEMENTS})
+    scopes = {
+        "line": STATEMENTS,
+        "passage": HEADERS,
+        "file": STATEMENTS + HEADERS,
+        "tag": [(name, re.sub(r"[^a-z0-9]", "", (name + end).lower())) for name in names for end in TAG_ENDINGS],
+    }
+    return [(scope, name, text) for scope, texts in scopes.items() for name, text in texts]
 
 
 def _terms(text: Column) -> Column:
@@ -47,25 +99,27 @@ def _table(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFram
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def _unit_vectors(texts: DataFrame, keys: list[str], rarity: DataFrame, unknown: float) -> DataFrame:
+def _unit_vectors(texts: DataFrame, keys: list[str], counts: DataFrame, total: int) -> DataFrame:
     """``keys, term, weight``: the TF-IDF vector of each row's ``text``, of length 1."""
     terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").count()
-    terms = terms.join(F.broadcast(rarity), "term", "left")
-    terms = terms.select(*keys, "term", (F.col("count") * F.coalesce("idf", F.lit(unknown))).alias("weight"))
-    norms = terms.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    return terms.join(norms, keys).select(*keys, "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    rarity = F.log(F.lit(total + 2) / (F.coalesce("files", F.lit(0)) + 1))
+    terms = terms.join(counts, "term", "left").select(*keys, "term", (F.col("count") * rarity).alias("weight"))
+    vectors = terms.groupBy(*keys).agg(
+        F.collect_list(F.struct("term", "weight")).alias("vector"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
+    )
+    return vectors.select(*keys, "norm", F.inline("vector")).select(*keys, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def necessary_terms(vectors: dict[str, dict[str, float]], least_cosine: float) -> set[str]:
+def necessary_terms(vectors: dict[object, dict[str, float]], least_cosine: float, files: dict[str, int] | None = None) -> set[str]:
     """Terms of which a text must hold one to reach ``least_cosine`` with any of the unit ``vectors``.
 
     A text that shares only the other terms of a vector has at most their
-    norm as its cosine.
+    norm as its cosine.  Terms that few ``files`` hold are taken first.
     """
-    needed = set()
+    needed, files = set(), files or {}
     for vector in vectors.values():
         rest = 1.0
-        for term, weight in sorted(vector.items(), key=lambda t: (-t[1], t[0])):
+        for term, weight in sorted(vector.items(), key=lambda t: (-t[1] * t[1] / (files.get(t[0], 0) + 1), t[0])):
             if rest < least_cosine**2 * (1 - 1e-9):
                 break
             needed.add(term)
@@ -73,8 +127,42 @@ def necessary_terms(vectors: dict[str, dict[str, float]], least_cosine: float) -
     return needed
 
 
+def _first_terms(number: int) -> Callable[[Column], Column]:
+    return lambda text: F.array_join(F.slice(_terms(text), 1, number), " ")
+
+
+def _passages(text: Column, texts: list[str]) -> tuple[Column, Column]:
+    """Whether ``text``, in lower case, has a passage that opens like one of ``texts``, and all such passages.
+
+    A passage has as many terms as the text whose opening it shares, so code
+    around it doesn't count; marks of comments and line ends are no terms.
+    """
+    sizes: dict[str, dict[int, int]] = {}
+    for words, size in ((re.findall(r"[^\W_]+(?:\.\d+)*", t.lower()), len(t)) for t in texts):
+        opening = r"[^\p{L}\p{N}]+".join(map(re.escape, words[:OPENING_TERMS]))
+        sizes.setdefault(opening, {})[len(words)] = size
+    found = []
+    for opening, lengths in sizes.items():
+        starts = F.regexp_extract_all(text, F.lit(rf"(?s)(?=({opening}.{{0,{2 * max(lengths.values())}}}))"), F.lit(1))
+        found += [F.transform(starts, _first_terms(n)) for n in lengths]
+    return text.rlike("|".join(sizes)), F.array_distinct(F.flatten(F.array(*found)))
+
+
+def _units(files: DataFrame, cue: str, passages: list[str]) -> DataFrame:
+    """``path, scope, text``: the parts of ``files`` that may name a licence; only lines with a ``cue`` are among them."""
+    lines = files.select("path", F.explode(F.split("text", "\n", -1)).alias("text")).where(F.lower("text").rlike(cue))
+    named = F.split(F.regexp_extract("text", TAG, 1), r"[\s()]+")
+    tags = F.transform(named, lambda t: F.struct(F.lit("tag").alias("scope"), F.regexp_replace(F.lower(t), "[^a-z0-9]", "").alias("text")))
+    line = F.array(F.struct(F.lit("line").alias("scope"), F.col("text")))
+    lines = lines.select("path", F.inline(F.when(F.col("text").rlike(TAG), tags).otherwise(line)))
+    opens, found = _passages(F.lower("text"), passages)
+    parts = files.where(opens).select("path", F.lit("passage").alias("scope"), F.explode(found).alias("text"))
+    whole = files.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE))
+    return lines.unionByName(parts).unionByName(whole.select("path", F.lit("file").alias("scope"), "text"))
+
+
 def license_scan(
-    spark: SparkSession, files: DataFrame, statements: dict[str, str] = TEMPLATES, least_cosine: float = LEAST_COSINE
+    spark: SparkSession, files: DataFrame, references: list[tuple[str, str, str]] | None = None, least_cosine: float = LEAST_COSINE
 ) -> DataFrame:
     """``path, license, cosine, evidence, directory`` for each path of ``files`` (``path, text``).
 
@@ -83,34 +171,36 @@ def license_scan(
     null.  The rarity of a term is that among all files; of equally similar
     licences the first by name wins.  Null and empty texts name nothing; rows
     that repeat a path count as one file, and a null path as an empty one.
-    Other columns are ignored.
+    Other columns are ignored.  ``references`` are those of
+    ``reference_texts`` unless given.
     """
     files = files.select(F.coalesce("path", F.lit("")).alias("path"), "text")
-    patterns = _table(spark, sorted(statements.items()), ["license", "text"])
-    vocabulary = sorted({t for text in statements.values() for t in re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())})
-    held = files.select(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, vocabulary))).alias("terms"))
-    # One row a term of the statements, and one (null) for the number of files.
-    counts = held.select(F.explode(F.array_append(F.coalesce("terms", F.array().cast("array<string>")), F.lit(None))).alias("term"))
-    counts = {r["term"]: r["count"] for r in counts.groupBy("term").count().collect()}
-    total = counts.pop(None, 0)
-    unknown = math.log(total + 2)
-    rarity = _table(spark, [(t, math.log((total + 2) / (counts.get(t, 0) + 1))) for t in vocabulary], ["term", "idf"])
-    patterns = _unit_vectors(patterns, ["license"], rarity, unknown)
-    vectors: dict[str, dict[str, float]] = {}
-    for row in patterns.collect():
-        vectors.setdefault(row["license"], {})[row["term"]] = row["weight"]
-    weights = [(name, term, w) for name, vector in sorted(vectors.items()) for term, w in sorted(vector.items())]
-    patterns = _table(spark, weights, ["license", "term", "of_license"])
-
-    cue = "|".join(re.escape(t) for t in sorted(necessary_terms(vectors, least_cosine)))
-    cue = F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{cue})(?![\p{{L}}\p{{N}}])")
-    lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "text")).where(cue)
-    whole = files.where(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)).where(cue)
-    lines = lines.unionByName(whole.select("path", F.lit(-1).alias("line"), "text"))
-    lines = materialize(spark, lines.withColumn("digest", F.xxhash64("text")), "licence-lines")
-    keys = ["path", "line", "digest"]
-    cosines = _unit_vectors(lines, keys, rarity, unknown).join(F.broadcast(patterns), "term")
-    cosines = cosines.groupBy(*keys, "license").agg(F.sum(F.col("weight") * F.col("of_license")).alias("cosine"))
+    references = reference_texts() if references is None else references
+    # One row a term, and one (null) for the number of files.
+    held = F.array_distinct(F.coalesce(_terms(F.col("text")), F.array().cast("array<string>")))
+    counts = files.select(F.explode(F.array_append(held, F.lit(None))).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    counts = materialize(spark, counts, "licence-terms")
+    total = sum(r["files"] for r in counts.where("term is null").collect())
+
+    names = ["reference", "of_scope", "license", "text"]
+    patterns = _table(spark, [(k, *row) for k, row in enumerate(references)], names)
+    patterns = _unit_vectors(patterns, names[:3], counts, total).withColumnRenamed("weight", "of_license")
+    patterns = materialize(spark, patterns, "licence-references")
+    vectors: dict[object, dict[str, float]] = {}
+    of_lines = patterns.where("of_scope = 'line'").join(counts, "term", "left").collect()
+    for row in of_lines:
+        vectors.setdefault(row["reference"], {})[row["term"]] = row["of_license"]
+    cues = necessary_terms(vectors, least_cosine, {r["term"]: r["files"] or 0 for r in of_lines})
+    cue = "|".join(re.escape(t) for t in sorted({*cues, "spdx"}))
+    cue = rf"(?<![\p{{L}}\p{{N}}])(?:{cue})(?![\p{{L}}\p{{N}}])"
+
+    units = _units(files, cue, [text for scope, _, text in references if scope == "passage"])
+    units = materialize(spark, units.withColumn("digest", F.xxhash64("text")).distinct(), "licence-units")
+    keys = ["path", "scope", "digest"]
+    cosines = _unit_vectors(units, keys, counts, total).withColumnRenamed("term", "unit_term")
+    same = (F.col("unit_term") == F.col("term")) & (F.col("scope") == F.col("of_scope"))
+    cosines = cosines.join(F.broadcast(patterns), same)
+    cosines = cosines.groupBy(*keys, "license", "reference").agg(F.sum(F.col("weight") * F.col("of_license")).alias("cosine"))
     # Rounded, so that the order of summing can't decide between equals.
     cosines = cosines.withColumn("cosine", F.round("cosine", 9)).where(F.col("cosine") >= least_cosine)
     best = F.min(F.struct((-F.col("cosine")).alias("distance"), "license")).alias("best")

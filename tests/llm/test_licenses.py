@@ -2,6 +2,23 @@
 
 from revtide.llm.licenses import TEMPLATES, license_scan, necessary_terms
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+# Ordinary prose and code, so that common words are common.
+PROSE = [
+    (f"src/{k}.txt", f"If you use this file or a copy of it, it may not be the one that you can find at the end of the text {k}.\nMit der Zeit")
+    for k in range(60)
+]
+
 
 def scan(spark, rows):
     files = spark.createDataFrame([(*r, 1) for r in rows], "path string, text string, line int")
@@ -46,3 +63,20 @@ def test_empty_table_and_necessary_terms(spark):
     assert scan(spark, []) == {}
     assert necessary_terms({"x": {"a": 0.8, "b": 0.6}}, 0.7) == {"a"}
     assert necessary_terms({"x": {"a": 0.8, "b": 0.6}}, 0.5) == {"a", "b"}
+
+
+def test_headers_tags_and_titles_in_source_files(spark):
+    def commented(text):
+        return "/* Copyright 2019 Jo Example\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint main() { return run(1, 2); }"
+
+    expected = {
+        "Apache-2.0": [commented(APACHE), "# " + " ".join(APACHE.split("\n")[:2])],
+        "GPL-3.0": [commented(GPL), "# " + GPL.replace("\n", " "), "# SPDX-License-Identifier: GPL-3.0-or-later"],
+        "GPL-2.0": [commented(GPL.replace("version 3", "version 2"))],
+        "MIT": ["MIT License", "/* SPDX-License-Identifier: MIT */", "// SPDX-License-Identifier: (Zlib OR MIT)"],
+        None: ["# SPDX-License-Identifier: Zlib", "License", "see the license file"],
+    }
+    rows = {f"{name}-{k}.c": (name, text) for name, texts in expected.items() for k, text in enumerate(texts)}
+    found = scan(spark, [(path, text) for path, (_, text) in rows.items()] + PROSE)
+    assert {path: found[path][0] for path in rows} == {path: name for path, (name, _) in rows.items()}
+    assert all(found[path] == (None, None, None) for path, _ in PROSE)
