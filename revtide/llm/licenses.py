@@ -1,15 +1,17 @@
 """Licences of files from sparse TF-IDF cosines and directory inheritance.
 
 Every line of a file is compared with short licence statements, every passage
-that opens like a customary header with those, and a licence file as a whole
-with them all.  A file without a statement of its own takes the licence of the
-nearest directory above it that holds a licence file.  All steps are DataFrame operations.
+that opens like a customary header or a short licence with those, and a licence
+file as a whole with them all and with the full licence texts.  A file without
+a statement of its own takes the licence of the nearest directory above it that
+holds a licence file.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,9 @@ HEADERS = [
     ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
 ]
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+# Licences of at most so many characters are also given in full at the top of source files.
+SHORT_LICENSE = 2000
 # Other endings under which a licence is named in an SPDX tag.
 TAG_ENDINGS = ("", "-only", "-or-later")
 TAG = r"(?i)spdx-license-identifier:(.*)"
@@ -79,11 +84,13 @@ OPENING_TERMS = 5
 
 def reference_texts() -> list[tuple[str, str, str]]:
     """``scope, license, text``: what a ``line``, a ``passage``, a whole ``file`` and a ``tag`` are compared with."""
-    names = sorted({name for name, _ in STATEMENTS})
+    full = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(FULL_TEXTS.glob("*.txt"))]
+    passages = HEADERS + [(name, text) for name, text in full if len(text) <= SHORT_LICENSE]
+    names = sorted({name for name, _ in STATEMENTS + full})
     scopes = {
         "line": STATEMENTS,
-        "passage": HEADERS,
-        "file": STATEMENTS + HEADERS,
+        "passage": passages,
+        "file": STATEMENTS + HEADERS + full,
         "tag": [(name, re.sub(r"[^a-z0-9]", "", (name + end).lower())) for name in names for end in TAG_ENDINGS],
     }
     return [(scope, name, text) for scope, texts in scopes.items() for name, text in texts]

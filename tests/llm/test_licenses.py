@@ -1,6 +1,8 @@
 """Licence detection and inheritance on a small made-up tree of files."""
 
-from revtide.llm.licenses import TEMPLATES, license_scan, necessary_terms
+from pathlib import Path
+
+from revtide.llm.licenses import FULL_TEXTS, TEMPLATES, license_scan, necessary_terms
 
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
@@ -65,6 +67,19 @@ def test_empty_table_and_necessary_terms(spark):
     assert necessary_terms({"x": {"a": 0.8, "b": 0.6}}, 0.5) == {"a", "b"}
 
 
+def full(name):
+    return (FULL_TEXTS / f"{name}.txt").read_text()
+
+
+def test_licence_files_with_the_full_text(spark):
+    names = sorted(p.stem for p in Path(FULL_TEXTS).glob("*.txt"))
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(names)
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2019 Jo Example and others\n\n{full(name)}") for name in names]
+    found = scan(spark, rows + [(f"{name}/src/main.c", "int main() {}") for name in names] + PROSE)
+    assert {name: found[f"{name}/LICENSE"][:2] for name in names} == {name: (name, "statement") for name in names}
+    assert {name: found[f"{name}/src/main.c"] for name in names} == {name: (name, "inherited", name) for name in names}
+
+
 def test_headers_tags_and_titles_in_source_files(spark):
     def commented(text):
         return "/* Copyright 2019 Jo Example\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint main() { return run(1, 2); }"
@@ -73,7 +88,9 @@ def test_headers_tags_and_titles_in_source_files(spark):
         "Apache-2.0": [commented(APACHE), "# " + " ".join(APACHE.split("\n")[:2])],
         "GPL-3.0": [commented(GPL), "# " + GPL.replace("\n", " "), "# SPDX-License-Identifier: GPL-3.0-or-later"],
         "GPL-2.0": [commented(GPL.replace("version 3", "version 2"))],
-        "MIT": ["MIT License", "/* SPDX-License-Identifier: MIT */", "// SPDX-License-Identifier: (Zlib OR MIT)"],
+        "MIT": [commented(full("MIT")), "MIT License", "/* SPDX-License-Identifier: MIT */", "// SPDX-License-Identifier: (Zlib OR MIT)"],
+        "BSD-2-Clause": [commented(full("BSD-2-Clause"))],
+        "BSD-3-Clause": [commented(full("BSD-3-Clause"))],
         None: ["# SPDX-License-Identifier: Zlib", "License", "see the license file"],
     }
     rows = {f"{name}-{k}.c": (name, text) for name, texts in expected.items() for k, text in enumerate(texts)}
