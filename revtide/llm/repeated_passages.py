@@ -1,11 +1,10 @@
-"""Removal of passages that repeat anywhere in a corpus, by longest previous factors.
+"""Removal of passages that repeat anywhere in a corpus, by ranks of their bytes.
 
 A passage of ``length`` bytes repeats if its text also starts at another
-place.  A suffix array puts equal passages next to each other; within a run
-of suffixes that share ``length`` bytes every position but the smallest has a
-smaller one before or after it in suffix order, which is its earlier match.
+place.  Places are ranked by their next ``length`` bytes, so equal passages have
+equal ranks; every place of a rank but the smallest has an earlier match.
 
-No suffix array of the whole corpus is needed.  Each passage holds an anchor,
+No ranking of the whole corpus is needed.  Each passage holds an anchor,
 the place in it with the least hash, and equal passages have equal anchors at
 equal offsets.  So the places of passages are cut into stretches of one
 anchor; only stretches whose anchor occurs again are compared, anchor by
