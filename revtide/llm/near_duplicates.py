@@ -103,7 +103,8 @@ def _neighbours(least_agreement: float, edges: bool):
             for gap in range(1, NEIGHBOURS + 1):
                 first = np.arange(max(0, len(held) - gap), max(0, len(table) - gap))
                 first = first[table[first, 0] == table[first + gap, 0]]
-                differ = np.bitwise_count(table[first, 2:4] ^ table[first + gap, 2:4]).sum(axis=1)
+                # Unsigned: of a negative number, the bits of its absolute value would be counted.
+                differ = np.bitwise_count((table[first, 2:4] ^ table[first + gap, 2:4]).view(np.uint64)).sum(axis=1)
                 first = first[differ <= (1 - least_agreement) * VALUES]
                 pairs.append(np.stack([table[first, 4], table[first + gap, 4]]))
             a, b = np.concatenate(pairs, axis=1)
