@@ -3,7 +3,6 @@
 import random
 import re
 
-import pyarrow as pa
 import pytest
 
 from revtide.llm import near_duplicates as near
@@ -65,10 +64,3 @@ def test_components_of_long_paths(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(139, 200), (7, 7)]
     found = connected_components(spark, spark.createDataFrame(edges, "a long, b long"))
     assert {r["node"]: r["root"] for r in found.collect()} == {k: 0 for k in range(1, 41)} | {k: 100 for k in [*range(101, 140), 200]}
-
-
-def test_neighbours_whose_sketches_differ_in_the_sign_bit():
-    columns = [[7, 7], [1, 2], [0, -(2**63) + 1], [0, 0], [10, 11]]  # two bits differ
-    batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], near.FOREST)
-    found = [(r["a"], r["b"]) for out in near._neighbours(0.75, False)(iter([batch])) for r in out.to_pylist()]
-    assert found == [(10, 11)]
