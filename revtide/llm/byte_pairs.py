@@ -1,9 +1,10 @@
 """Encoding texts as tokens of a byte-level BPE vocabulary, and back.
 
-A word is held as its part boundaries and the ranks of adjacent parts: the
-least rank is found by a scan, the boundary between its two parts goes, and
-the ranks on both sides are looked up anew.  That is fast for the short words
-that texts consist of; a long one finds its least rank in a heap instead.
+A word is held as a row of parts and a row of the ranks of adjacent parts: a
+scan finds the least rank, the boundary between its two parts goes, and the
+ranks on both sides are looked up anew.  Many words take these steps together,
+as the rows of one matrix.  That suits the short words that texts consist of;
+a long one finds its least rank in a heap instead.
 
 Words come from a pattern whose matches never reach over the space before a
 word, so texts are cut there and the tokens of each piece are kept for the
@@ -15,9 +16,11 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +29,10 @@ from pyspark.sql import functions as F
 from revtide.llm.common import read
 
 VOCABULARY = "byte_bpe_50k.json"
-# Characters of a word from which on a heap finds the least rank.
-LONG_WORD = 100
+# Bytes of the longest words that share a matrix; a heap finds the least rank of longer ones.
+WIDTHS = (6, 12, 25, 50, 100)
 # Pieces whose tokens a task keeps; when there are more, it begins anew.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 400_000
 # Characters of text in one batch of results.
 BATCH_CHARS = 1 << 22
 
@@ -48,7 +51,7 @@ _LETTER, _NUMBER = rf"[\p{{L}}--[{_LATER}]]", rf"[\p{{N}}--[{_LATER}]]"
 WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?(?:[^\s\p{{L}}\p{{N}}]|[{_LATER}])+|\s+(?!\S)|\s+", regex.V1
 )
-PIECE = regex.compile(r" (?=\S)")
+PIECE = re.compile(r" (?=\S)")
 
 
 def byte_characters() -> list[str]:
@@ -58,43 +61,34 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(hidden)) for b in range(256)]
 
 
-class _Kept(dict):
-    """The tokens of pieces, as the bytes of 32-bit numbers, found when first asked for."""
-
-    def __init__(self, encode, before: str):
-        self._encode, self._before = encode, before
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        out = self[piece] = self._encode(self._before + piece)
-        return out
-
-
 class BytePairs:
     """A byte-level BPE vocabulary, from the text of its JSON file."""
 
     def __init__(self, vocabulary: str):
         described = json.loads(vocabulary)
         model, added = described["model"], described["added_tokens"]
-        self._ids = model["vocab"]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._characters = dict(enumerate(byte_characters()))
-        byte_of = {c: b for b, c in self._characters.items()}
-        self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in self._ids.items()}
+        ids = model["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
+        self._order = np.argsort(keys)
+        self._keys, self._joined = keys[self._order], np.array([ids[a + b] for a, b in pairs], np.int32)
+        self._ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        self._byte_ids = np.array([ids[c] for c in byte_of], np.int32)
+        self._bytes = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
         self._bytes |= {token["id"]: token["content"].encode() for token in added}
         self._added = {token["content"]: token["id"].to_bytes(4, "little") for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if added else None
-        self._first, self._spaced = _Kept(self._piece, ""), _Kept(self._piece, " ")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
+        # Tokens of pieces as the bytes of 32-bit numbers: of those after a space, and of those that begin a text.
+        self._spaced: dict[str, bytes] = {}
+        self._first: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The tokens of ``text`` as the bytes of 32-bit little-endian numbers."""
-        if self._special is None or not self._special.search(text):
-            return self._plain(text)
-        parts = self._special.split(text)
-        return b"".join(self._added[p] if k % 2 else self._plain(p) for k, p in enumerate(parts))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokens of each text as the bytes of 32-bit little-endian numbers."""
+        parts = [self._special.split(t) if self._special else [t] for t in texts]
+        plain = iter(self._plain([p for own in parts for p in own[::2]]))
+        return [b"".join(self._added[p] if k % 2 else next(plain) for k, p in enumerate(own)) for own in parts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of tokens; bytes that aren't UTF-8 become U+FFFD, unknown tokens nothing."""
@@ -105,59 +99,101 @@ class BytePairs:
             joined = b"".join(known.get(i, b"") for i in ids)
         return joined.decode("utf-8", "replace")
 
-    def _plain(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *others = PIECE.split(text)
-        return self._first[first] + b"".join(map(self._spaced.__getitem__, others))
-
-    def _piece(self, piece: str) -> bytes:
-        out = []
-        for word in WORD.findall(piece):
-            word = word.encode("utf-8", "replace").decode("latin-1").translate(self._characters)
-            bounds = self.merge_long(word) if len(word) >= LONG_WORD else self.merge(word)
-            out += [self._ids[word[a:b]].to_bytes(4, "little") for a, b in zip(bounds, bounds[1:])]
-        return b"".join(out)
-
-    def merge(self, word: str) -> list[int]:
-        """Boundaries of the tokens of ``word`` (characters that stand for bytes)."""
-        rank_of, none = self._ranks, len(self._ranks)
-        bounds = list(range(len(word) + 1))
-        ranks = [rank_of.get(pair, none) for pair in zip(word, word[1:])]
-        while ranks and (least := min(ranks)) < none:
-            k = ranks.index(least)
-            del bounds[k + 1], ranks[k]
-            for n in (k - 1, k):
-                if 0 <= n < len(ranks):
-                    a, b, c = bounds[n : n + 3]
-                    ranks[n] = rank_of.get((word[a:b], word[b:c]), none)
-        return bounds
-
-    def merge_long(self, word: str) -> list[int]:
-        """The same boundaries, in time that hardly grows faster than ``word``."""
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        pieces = [PIECE.split(t) for t in texts]
+        self._learn(self._first, {p[0] for p in pieces}, "")
+        self._learn(self._spaced, {q for p in pieces for q in p[1:]}, " ")
+        first, spaced = self._first, self._spaced
+        return [first[p[0]] + b"".join(map(spaced.__getitem__, p[1:])) for p in pieces]
+
+    def _learn(self, kept: dict[str, bytes], pieces: set[str], before: str) -> None:
+        """Put the tokens of all ``pieces`` into ``kept``."""
+        new = list(pieces.difference(kept))
+        if len(kept) + len(new) > KEPT_PIECES:
+            kept.clear()
+            new = list(pieces)
+        words = [WORD.findall(before + p) for p in new]
+        tokens, ends = self.merge([w.encode() for own in words for w in own])
+        last = np.cumsum([len(own) for own in words], dtype=np.int64)
+        data, ends = tokens.tobytes(), np.concatenate(([0], ends * 4))
+        low = 0
+        for piece, high in zip(new, ends[last].tolist()):
+            kept[piece] = data[low:high]
+            low = high
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all ``words``, one after another, and where those of each word end."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        counts, found = np.zeros(len(words), np.int64), []
+        for low, width in zip((-1, *WIDTHS), WIDTHS):
+            some = np.flatnonzero((sizes > low) & (sizes <= width))
+            parts = self._merge_rows(b"".join([words[k] for k in some]), sizes[some], width)
+            counts[some] = (parts >= 0).sum(axis=1)
+            found.append((some, parts[parts >= 0]))
+        for k in np.flatnonzero(sizes > WIDTHS[-1]):
+            parts = self.merge_long(words[k])
+            counts[k] = len(parts)
+            found.append((np.array([k]), parts))
+        ends = np.cumsum(counts)
+        tokens = np.empty(ends[-1] if len(ends) else 0, "<i4")
+        for some, parts in found:
+            own = counts[some]
+            starts = ends[some] - own
+            tokens[np.repeat(starts - (np.cumsum(own) - own), own) + np.arange(len(parts))] = parts
+        return tokens, ends
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of parts, the number of ranks where there is none."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self._keys, pairs), len(self._keys) - 1)
+        return np.where(self._keys[at] == pairs, self._order[at], len(self._keys))
+
+    def _merge_rows(self, data: bytes, sizes: np.ndarray, width: int) -> np.ndarray:
+        """A row of tokens for each word, -1 after the last; no word is longer than ``width``."""
+        none = len(self._keys)
+        parts = np.full((len(sizes), width + 1), -1, np.int32)
+        parts[np.arange(width + 1) < sizes[:, None]] = self._byte_ids[np.frombuffer(data, np.uint8)]
+        ranks = self._rank(parts[:, :-1], parts[:, 1:])
+        done, rows = parts.copy(), np.arange(len(sizes))
+        columns = np.arange(width)
+        while len(rows):
+            k = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(rows)), k]
+            live = least < none
+            if not live.all():
+                done[rows[~live]] = parts[~live]
+                rows, parts, ranks, k, least = rows[live], parts[live], ranks[live], k[live], least[live]
+            # Without the boundary between parts k and k + 1, all that follows moves up.
+            after = columns > k[:, None]
+            parts[:, :-1] = np.where(after, parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(after[:, 1:] | (columns[:-1] == k[:, None]), ranks[:, 1:], ranks[:, :-1])
+            each = np.arange(len(rows))
+            parts[each, k] = self._joined[least]
+            ranks[each, k] = self._rank(parts[each, k], parts[each, k + 1])
+            before = np.maximum(k - 1, 0)
+            ranks[each, before] = np.where(k > 0, self._rank(parts[each, before], parts[each, k]), ranks[each, before])
+        return done
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """The tokens of one word, in time that hardly grows faster than it."""
         rank_of, n = self._ranks, len(word)
-        after, before = list(range(1, n + 1)), list(range(-1, n))  # starts of the parts around each part
-        live = [(rank_of[pair], k, 1, 1) for k, pair in enumerate(zip(word, word[1:])) if pair in rank_of]
+        part = self._byte_ids[np.frombuffer(word, np.uint8)].tolist()
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]  # places of the parts around each part
+        live = [(rank_of[pair], k, *pair) for k, pair in enumerate(zip(part, part[1:])) if pair in rank_of]
         heapq.heapify(live)
         while live:
-            _, a, left, right = heapq.heappop(live)
-            b = a + left
-            # Stale if either part has grown or gone since.
-            if after[a] != b or b >= n or after[b] != b + right:
-                continue
-            after[a], after[b] = b + right, -1
-            if b + right < n:
-                before[b + right] = a
-            for x in (before[a], a):
-                y = after[x] if x >= 0 else n
-                if y < n:
-                    rank = rank_of.get((word[x:y], word[y : after[y]]))
-                    if rank is not None:
-                        heapq.heappush(live, (rank, x, y - x, after[y] - y))
-        bounds = [0]
-        while bounds[-1] < n:
-            bounds.append(after[bounds[-1]])
-        return bounds
+            rank, a, left, right = heapq.heappop(live)
+            b = after[a]
+            if b >= n or part[a] != left or part[b] != right:
+                continue  # a part has grown or gone since
+            part[a], part[b] = int(self._joined[rank]), -1
+            after[a] = after[b]
+            if after[a] < n:
+                before[after[a]] = a
+            for x, y in ((before[a], a), (a, after[a])):
+                if x >= 0 and y < n and (pair := (part[x], part[y])) in rank_of:
+                    heapq.heappush(live, (rank_of[pair], x, *pair))
+        return np.array([p for p in part if p >= 0], np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -193,7 +229,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataF
         encode = _loaded(shared.value).encode
         for batch in batches:
             for part in _sliced(batch, [len(t) if t else 0 for t in batch["text"].to_pylist()]):
-                found = [encode(text) if text else b"" for text in part["text"].to_pylist()]
+                found = encode([text or "" for text in part["text"].to_pylist()])
                 ends = [0]
                 for f in found:
                     ends.append(ends[-1] + len(f) // 4)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ def own():
 
 
 def ids(own, text):
-    return memoryview(own.encode(text)).cast("i").tolist()
+    return memoryview(own.encode([text])[0]).cast("i").tolist()
 
 
 def texts():
@@ -51,9 +52,9 @@ def test_every_character_in_use(own, library):
 
 def test_both_ways_of_merging(own):
     rng = random.Random(5)
-    for _ in range(500):
-        word = "".join(rng.choices("aeinrst", k=rng.randint(1, 60)))
-        assert own.merge(word) == own.merge_long(word)
+    words = ["".join(rng.choices("aeinrst", k=rng.randint(1, 100))).encode() for _ in range(1000)]
+    tokens, ends = own.merge(words)
+    assert [t.tolist() for t in np.split(tokens, ends[:-1])] == [own.merge_long(w).tolist() for w in words]
 
 
 def test_pieces_are_found_anew_when_too_many(own, monkeypatch):
