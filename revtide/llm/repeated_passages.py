@@ -266,6 +266,10 @@ def remove_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per document of ``documents``: the bytes in passages of 400 bytes found elsewhere too, and a digest of the rest."""
+    """Per document of ``documents``: the bytes in passages of 400 bytes found elsewhere too, and a digest of the rest.
+
+    ``repeated`` marks the documents that lose any.
+    """
     out = remove_passages(spark, read(spark, base_dir, "documents"), keep_first=False)
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    digest, repeated = F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_removed") > 0).alias("repeated")
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, repeated)
