@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,11 @@ from pyspark.sql import types as T
 from revtide.plans.audit import CLEAN_TABLE_SQL
 from revtide.plans.common import day_rows, resolve_day, stats, stats_rows
 from revtide.schema import KEY, URL_STATS_COLUMNS
-from revtide.sources.tables import read_table
+from revtide.session import scratch_path
+from revtide.sources.tables import TableStore, materialize, read_table
 from revtide.sources.upsert import upsert_rows
 from revtide.sources.url_stats import comparable, restore_maps
 
-log = logging.getLogger(__name__)
-
-
 
 def copy_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive after copying every clean live row into it by key, archive-only keys kept."""
@@ -46,39 +45,108 @@ def copy_sample_job(spark: SparkSession, base_dir: str, day=None, n: int = 10) -
     return rows.orderBy("url").limit(n).select("url", "date", "counts", "tags")
 
 
-def single_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key: its least and greatest row (maps as sorted entries) and its stored copies."""
+    values = F.struct(F.lit(0).alias("_"), *[c for c in df.columns if c not in keys])
+    return comparable(df, map_columns(df)).groupBy(*keys).agg(
+        F.min(values).alias("lo"), F.max(values).alias("hi"), F.count(F.lit(1)).alias("copies")
+    )
+
+
+def map_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.MapType)]
+
+
+def single_rows(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of keys that hold one row only, exact repeats counting once."""
-    values = [c for c in df.columns if c not in keys]
-    if not values:
-        return df.dropDuplicates()
-    maps = [f.name for f in df.schema if isinstance(f.dataType, T.MapType)]
-    row = F.struct(*values)
-    per_key = comparable(df, maps).groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     single = per_key.where(F.col("lo").eqNullSafe(F.col("hi"))).select(*keys, "lo.*")
-    return restore_maps(single, maps).select(*df.columns)
+    return restore_maps(single, map_columns(df)).select(*df.columns)
+
+
+def conflicting_rows(df: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All stored rows of keys that hold two or more different ones."""
+    return semi_join(df, per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))), keys)
+
+
+def semi_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key ``other`` has (or lacks, with ``left_anti``); null keys equal null."""
+    held = other.select(*[F.col(k).alias(f"_{n}") for n, k in enumerate(keys)])
+    same = [F.col(k).eqNullSafe(F.col(f"_{n}")) for n, k in enumerate(keys)]
+    return df.join(held, reduce(and_, same), how)
 
 
 def copy_any_table(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows after copying every source row by ``keys``; columns found at run time.
 
-    The result has one row per key: exact repeats collapse, and keys that
-    hold different rows in a table are left out of it.  Source columns missing from the target are added (null for target-only
-    rows); target rows whose key the source has are replaced whole.
+    Exact repeats in the source count once.  A source key with different rows
+    is not copied, as it can't be told which is right.  Target rows whose key
+    is copied are replaced whole; all others stay as they are stored, repeats
+    and different rows of one key included.  Source columns missing from the
+    target are added (null for target-only rows).
     """
     keys = list(keys)
     missing_keys = [k for k in keys if k not in source.columns]
     if missing_keys:
         raise ValueError(f"key columns {missing_keys} not in source")
-    source, target = single_rows(source, keys), single_rows(target, keys)
+    source = single_rows(source, key_summary(source, keys), keys)
     for c in source.columns:
         if c not in target.columns:
             target = target.withColumn(c, F.lit(None).cast(source.schema[c].dataType))
     source = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in source.columns])
-    for c in target.columns:
-        if c not in source.columns:
-            source = source.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return semi_join(target, source, keys, "left_anti").unionByName(source, allowMissingColumns=True)
+
+
+def copy_table_by_key(spark: SparkSession, df: DataFrame, keys: Sequence[str] | None) -> tuple[DataFrame, DataFrame | None, int, int]:
+    """``df`` as a keyed table holds it: the rows to write, those set aside, and how many were read and repeated.
+
+    Rows equal in every column are written once; the different rows of one key
+    are all set aside.  Without ``keys`` the table is a log, whose rows are all written.
+    """
+    if keys is None:
+        return df, None, df.count(), 0
+    maps, copies = map_columns(df), F.count(F.lit(1)).alias("_copies")
+    per_key = materialize(spark, key_summary(df, keys), "table-keys")
+    agree = F.col("lo").eqNullSafe(F.col("hi"))
+    apart = comparable(conflicting_rows(df, per_key, keys), maps).groupBy(*df.columns).agg(copies)
+    apart = materialize(spark, apart, "conflicting-rows")
+    single = per_key.agg(F.sum("copies"), F.sum(F.when(agree, F.col("copies") - 1))).first()
+    surplus = apart.agg(F.sum(F.col("_copies") - 1)).first()
+    return single_rows(df, per_key, keys), restore_maps(apart.drop("_copies"), maps), single[0] or 0, (single[1] or 0) + (surplus[0] or 0)
+
+
+# Keys of the tables of a store; None marks a log, which has none.
+STORE_KEYS = {
+    "url_stats": ("url", "date"),
+    "stats_archive": ("url", "date"),
+    "campaigns": ("ord",),
+    "tag_totals": ("tag", "date"),
+    "stat_updates": None,
+    "share_responses": None,
+}
+ACCOUNT = "table string, rows_read bigint, repeated_rows bigint, set_aside_rows bigint, rows_written bigint"
+
+
+def copy_all_tables(spark: SparkSession, source: TableStore, target: TableStore, tables=None) -> DataFrame:
+    """Copy ``tables`` (name to key columns) of one store into another, and account for every row.
+
+    Rows set aside are written to ``<table>_quarantine`` of the target.  What
+    was written is counted in the finished copy.
+    """
+    account = []
+    for name, keys in (tables or STORE_KEYS).items():
+        rows, apart, n_read, repeated = copy_table_by_key(spark, source.read(name), keys)
+        target.write(name, rows)
+        n_apart = 0
+        if apart is not None:
+            target.write(f"{name}_quarantine", apart)
+            n_apart = target.read(f"{name}_quarantine").count()
+        account.append((name, n_read, repeated, n_apart, target.read(name).count()))
+    return spark.createDataFrame(account, ACCOUNT)
+
+
+def copy_all_tables_job(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Copy every table of the store into ``target_dir`` (a new scratch folder if not given): the rows of each accounted for."""
+    return copy_all_tables(spark, TableStore(spark, base_dir), TableStore(spark, target_dir or scratch_path(spark, "store-copy")))
 
 
 def copy_any_table_job(
@@ -132,8 +200,24 @@ s_{t} AS (SELECT * FROM d_{t} QUALIFY count(*) OVER (PARTITION BY url, date) = 1
 COPY_ANY_TABLE_SQL = (
     "WITH "
     + _SINGLE_ROWS.format(t="url_stats")
-    + ", "
-    + _SINGLE_ROWS.format(t="stats_archive")
-    + " SELECT " + _COLS + " FROM s_url_stats UNION ALL SELECT " + _COLS + " FROM s_stats_archive a "
+    + " SELECT " + _COLS + " FROM s_url_stats UNION ALL SELECT url, date, tags, revs, rev, pic, pif, pi, counts FROM stats_archive a "
     + "WHERE NOT EXISTS (SELECT 1 FROM s_url_stats s WHERE s.url = a.url AND s.date = a.date)"
 )
+
+_KEYED_ACCOUNT = """
+SELECT '{t}' AS "table", CAST(sum(copies) AS BIGINT) AS rows_read, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (versions > 1) AS set_aside_rows, count(*) FILTER (versions = 1) AS rows_written
+FROM (SELECT *, count(*) OVER (PARTITION BY {keys}) AS versions
+      FROM (SELECT {columns}, count(*) AS copies FROM {t} GROUP BY ALL))
+"""
+_STATS_COLUMNS = "url, date, tags, list_sort(map_entries(revs)) AS r, rev, pic, pif, pi, list_sort(map_entries(counts)) AS c"
+
+COPY_ALL_TABLES_SQL = " UNION ALL ".join(
+    [
+        _KEYED_ACCOUNT.format(t="url_stats", keys="url, date", columns=_STATS_COLUMNS),
+        _KEYED_ACCOUNT.format(t="stats_archive", keys="url, date", columns=_STATS_COLUMNS),
+        _KEYED_ACCOUNT.format(t="campaigns", keys="ord", columns="ord, name, tag, budget"),
+        _KEYED_ACCOUNT.format(t="tag_totals", keys="tag, date", columns="tag, date, pi"),
+        *(f"SELECT '{t}', count(*), 0, 0, count(*) FROM {t}" for t in ("stat_updates", "share_responses")),
+    ]
+)

@@ -27,8 +27,10 @@ from revtide.operators import feed as feed_ops
 from revtide.operators.allocation import allocate, compat_rev
 from revtide.operators.tags import tag_totals
 from revtide.plans.common import as_date, next_day
-from revtide.plans.copy import copy_any_table
+from revtide.plans.copy import conflicting_rows, copy_any_table, key_summary, semi_join
 from revtide.plans.enrich import enrich, fetch_replies, latest_outcomes
+from revtide.plans.gaps import missing_rows
+from revtide.plans.history import dated_states, deciding_writes, stat_history
 from revtide.plans.revenue import MissingTotalsError
 from revtide.session import scratch_scope
 from revtide.schema import KEY, SHARE_RESPONSES, VALUE_COLUMNS
@@ -236,18 +238,62 @@ def run_copy_table(spark: SparkSession, store: TableStore, source: str = "url_st
 
 @_scoped
 def run_copy_any_table(spark: SparkSession, store: TableStore, source: str, target: str, keys) -> dict:
-    """Copy every row and column of ``source`` into ``target`` by ``keys``; ``target`` is made if absent."""
+    """Copy every row and column of ``source`` into ``target`` by ``keys``; ``target`` is made if absent.
+
+    No row disappears: those of source keys that hold different rows go to
+    ``<source>_quarantine``, and where a copied row replaces different rows of
+    one target key, these go to ``<target>_quarantine``.
+    """
     rows = store.read(source)
-    out = copy_any_table(rows, store.read(target) if store.exists(target) else rows.limit(0), keys)
+    held = store.read(target) if store.exists(target) else rows.limit(0)
+    per_key = materialize(spark, key_summary(rows, keys), "source-keys")
+    apart = conflicting_rows(rows, per_key, keys)
+    copied = per_key.where(F.col("lo").eqNullSafe(F.col("hi")))
+    replaced = conflicting_rows(held, semi_join(key_summary(held, keys), copied, keys), keys)
+    n = _set_aside(store, f"{source}_quarantine", apart) + _set_aside(store, f"{target}_quarantine", replaced)
+    out = copy_any_table(rows, held, keys)
     version = store.replace_days(target, out) if store.is_by_day(target) else store.write(target, out)
-    return {"table": target, "version": version}
+    return {"table": target, "version": version, "quarantined": n}
+
+
+@_scoped
+def run_restore_missing_days(spark: SparkSession, store: TableStore, table: str = "url_stats", archive: str = "stats_archive") -> dict:
+    """Add the archive's rows of days missing from the middle of a page's statistics; no stored row changes."""
+    live, (raw, loaded) = store.read(table), _load(spark, store, archive)
+    restored = materialize(spark, missing_rows(live, loaded.rows), "restored")
+    q = _quarantine(store, archive, raw, loaded)
+    if store.is_by_day(table):
+        live = live.join(small_side(spark, restored.select("date").distinct(), "restored-dates", MAX_BROADCAST_DATES), "date", "left_semi")
+    version = store.replace_days(table, live.unionByName(restored, allowMissingColumns=True))
+    return {"table": table, "version": version, "restored": restored.count(), "quarantined": q}
+
+
+@_scoped
+def run_stat_history(
+    spark: SparkSession, store: TableStore, table: str = "url_stats", feed: str = "stat_updates", target: str = "stat_history"
+) -> dict:
+    """Store the dated history of the statistics; rows and writes of keys whose order is unknown are quarantined."""
+    raw, loaded = _load(spark, store, table)
+    writes = store.read(feed)
+    states = materialize(spark, dated_states(loaded, writes), "states")
+    tied = states.where("bad").select(*KEY).distinct().join(loaded.conflict_keys, KEY, "left_anti")
+    q = _quarantine(store, table, raw, loaded)
+    n_tied = _set_aside(store, f"{feed}_quarantine", writes.join(tied, KEY, "left_semi"))
+    return {"table": target, "version": store.write(target, stat_history(states)), "quarantined": q, "tied_writes": n_tied}
+
+
+@_scoped
+def run_compact_feed(spark: SparkSession, store: TableStore, feed: str = "stat_updates") -> dict:
+    """Replace the feed by the writes that still decide a value, once these are fully written."""
+    return {"table": feed, "version": store.write(feed, deciding_writes(spark, store.read(feed)))}
 
 
 @_scoped
 def run_copy_range(spark: SparkSession, store: TableStore, start, end, source: str = "stats_archive", target: str = "url_stats") -> dict:
     """Restore archived rows of ``[start, end)`` into ``target`` by key, other days and columns untouched."""
     raw_s, src = _load(spark, store, source, start, end)
-    q = _quarantine(store, source, raw_s, src, start, end)
+    raw_t, tgt = _load(spark, store, target, start, end)
+    q = _quarantine(store, source, raw_s, src, start, end) + _quarantine(store, target, raw_t, tgt, start, end)
     rows = upsert_rows(store.read(target), src.rows, KEY, scope=_scope(start, end), scoped_only=store.is_by_day(target))
     return {"table": target, "version": store.replace_days(target, rows), "quarantined": q}
 
