@@ -31,6 +31,7 @@ from revtide.plans.copy import conflicting_rows, copy_any_table, key_summary, se
 from revtide.plans.enrich import enrich, fetch_replies, latest_outcomes
 from revtide.plans.gaps import missing_rows
 from revtide.plans.history import dated_states, deciding_writes, stat_history
+from revtide.plans.payouts import RANGE, site_payouts
 from revtide.plans.revenue import MissingTotalsError
 from revtide.session import scratch_scope
 from revtide.schema import KEY, SHARE_RESPONSES, VALUE_COLUMNS
@@ -326,10 +327,10 @@ def run_enrich_shares(
 
     ``lookups`` holds each URL's classified attempts with their times; the
     latest decides.  A run adds only replies newer than those it has.  With a
-    ``transport`` (see :func:`~revtide.plans.enrich.fetch_replies`), URLs
-    that have no usable reply yet are asked for, and the replies kept in
-    ``<responses>_fetched``.  URLs whose latest attempt failed are written to
-    ``<lookups>_failed``.
+    ``transport`` (see :func:`~revtide.plans.enrich.fetch_replies`), each URL
+    whose latest reply has no usable count is asked for once, and the replies
+    are kept in ``<responses>_fetched`` before they are used.  URLs whose
+    latest attempt failed are written to ``<lookups>_failed``.
     """
     s = as_date(start)
     e = next_day(s) if end is None else as_date(end)
@@ -351,7 +352,7 @@ def run_enrich_shares(
 
     add_newer(store.read(responses))
     if transport is not None:
-        unanswered = urls.join(latest().where(F.col("outcome") != "failed"), "url", "left_anti")
+        unanswered = urls.join(latest().where(F.col("outcome") == "count"), "url", "left_anti")
         replies = materialize(spark, fetch_replies(unanswered, transport), "replies")
         store.append(fetched, replies)
         add_newer(replies)
@@ -363,6 +364,23 @@ def run_enrich_shares(
     return {"table": output or table, "version": version, "enriched": enriched.count()}
 
 
+@_scoped
+def run_site_payout(
+    spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns", target: str = "site_payouts"
+) -> dict:
+    """Settle ``[start, end)`` and store the statement; of one range, the statement stored last is the valid one.
+
+    Earlier statements stay on disk, so what was paid can be traced;
+    :func:`~revtide.plans.payouts.current_statements` leaves them out.
+    """
+    _, loaded = _load(spark, store, table, start, end)
+    due = site_payouts(allocate(spark, loaded.rows, store.read(campaigns), by=("date",)))
+    bounds = [F.lit(as_date(d)).alias(c) for c, d in zip(RANGE, (start, end))]
+    due = materialize(spark, due.select(*bounds, F.lit(dt.datetime.now(dt.timezone.utc)).alias("settled_at"), "*"), "statement")
+    store.append(target, due)
+    return {"table": target, "sites": due.count()}
+
+
 @_scoped
 def run_load_url_stats(spark: SparkSession, store: TableStore, table: str = "url_stats", target: str | None = None) -> dict:
     """Write the clean statistics (one row per key) and quarantine every row of a conflicting key."""
