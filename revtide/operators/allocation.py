@@ -19,6 +19,10 @@ Plan shape (the wide rows are never shuffled):
    its one offers array as a scalar subquery instead) and apply the matching
    offers with higher-order functions, the greatest ``ord`` winning among
    offers that share a revenue key.
+
+With many campaigns that would put a long array on every row.  Then the
+offers stay one small row per ``(period, tag)``, meet the exploded tags there,
+and only rows with a match bring theirs back to the wide row by its key.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revtide.functions.columns import micros, sum_values, weight, wrap_int32
-from revtide.schema import CAMPAIGN_PREFIX, CAMPAIGNS
+from revtide.schema import CAMPAIGN_PREFIX, CAMPAIGNS, KEY
 from revtide.sources.tables import small_side
 from revtide.sources.url_stats import validate
 
@@ -38,6 +42,11 @@ from revtide.sources.url_stats import validate
 # written size is checked against the session's broadcast threshold as well.
 MAX_BROADCAST_PERIODS = 100_000
 
+# Offers of a period up to which they travel as one array with each row.
+MAX_ROW_OFFERS = 100
+# (period, tag) pairs with offers above which they are joined by shuffle instead of broadcast.
+MAX_BROADCAST_TAGS = 1_000_000
+
 OFFER = T.StructType(
     [
         T.StructField("neg_ord", T.LongType()),
@@ -72,7 +81,7 @@ def campaign_tag_totals(rows: DataFrame, campaigns: DataFrame, by: Sequence[str]
 
 
 def offers_by_period(totals: DataFrame, campaigns: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per period: the campaigns whose tag occurs, with their totals."""
+    """One row per period (``by``, which may name the tag too): its campaigns, with the totals of their tags."""
     j = totals.join(campaigns, "tag")
     offer = F.struct(
         (-F.col("ord")).alias("neg_ord"),
@@ -93,24 +102,35 @@ def share(w: Column, total: Column, budget: Column, undefined_as_nan: bool = Fal
     return F.when(total == 0, fallback).otherwise(w / total * budget)
 
 
-def apply_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str], undefined_as_nan: bool = False) -> DataFrame:
-    """Add ``matched``, ``paid``, new ``revs`` and ``rev`` to each row.
-
-    ``matched`` holds every offer whose tag the row carries (descending ord);
-    ``paid`` keeps, per revenue key, the greatest ord's ``(key, name, ord, share)``.
-    """
-    empty = F.array().cast(T.ArrayType(OFFER))
-    w = weight()
+def match_period_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``matched``: of the offers of the row's period, those whose tag it carries (descending ord)."""
     if by:
         j = rows.join(offers, list(by), "left")
     else:
         # One period: its single offers array is an uncorrelated scalar
         # subquery, evaluated once and attached to every row without a join.
         j = rows.withColumn("offers", offers.select("offers").scalar())
-    j = j.withColumn(
-        "matched",
-        F.filter(F.coalesce(F.col("offers"), empty), lambda o: F.array_contains(F.col("tags"), o["tag"])),
-    )
+    matched = F.filter(F.coalesce(F.col("offers"), _no_offers()), lambda o: F.array_contains(F.col("tags"), o["tag"]))
+    return j.withColumn("matched", matched).drop("offers")
+
+
+def match_tag_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same from offers by period and tag, for rows that are unique by key."""
+    tags = rows.select(*KEY, F.explode("tags").alias("tag"))
+    found = tags.join(offers, [*by, "tag"]).groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("offers"))).alias("matched"))
+    return rows.join(found, KEY, "left").withColumn("matched", F.coalesce("matched", _no_offers()))
+
+
+def _no_offers() -> Column:
+    return F.array().cast(T.ArrayType(OFFER))
+
+
+def pay_matched(j: DataFrame, undefined_as_nan: bool = False) -> DataFrame:
+    """Add ``paid``, new ``revs`` and ``rev`` to rows with ``matched`` offers.
+
+    ``paid`` keeps, per revenue key, the greatest ord's ``(key, name, ord, share)``.
+    """
+    w = weight()
     j = j.withColumn("_keys", F.transform("matched", lambda o: o["key"]))
     j = j.withColumn(
         "paid",
@@ -129,7 +149,7 @@ def apply_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str], undefine
     new = F.map_from_arrays(paid_keys, F.transform("paid", lambda p: p["share"]))
     j = j.withColumn("revs", F.map_concat(kept, new))
     j = j.withColumn("rev", sum_values("revs"))
-    return j.drop("offers", "_keys")
+    return j.drop("_keys")
 
 
 def allocate(
@@ -150,8 +170,14 @@ def allocate(
     camp = campaign_table(campaigns, float_budgets=compat)
     if totals is None:
         totals = campaign_tag_totals(rows, camp, by)
+    if camp.count() > MAX_ROW_OFFERS:
+        by_tag = small_side(spark, offers_by_period(totals, camp, [*by, "tag"]), "tag-offers", MAX_BROADCAST_TAGS)
+        # Campaigns on tags that no row carries make no offer.
+        most = by_tag.groupBy(*by).agg(F.sum(F.size("offers")).alias("n")).agg(F.max("n")).first()[0] or 0
+        if most > MAX_ROW_OFFERS:
+            return pay_matched(match_tag_offers(rows, by_tag, by), undefined_as_nan=compat)
     offers = small_side(spark, offers_by_period(totals, camp, by), "offers", MAX_BROADCAST_PERIODS)
-    return apply_offers(rows, offers, by, undefined_as_nan=compat)
+    return pay_matched(match_period_offers(rows, offers, by), undefined_as_nan=compat)
 
 
 def compat_rev(rev: str | Column = "rev") -> Column:
