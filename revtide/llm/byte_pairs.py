@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ VOCABULARY = "byte_bpe_50k.json"
 WIDTHS = (6, 12, 25, 50, 100)
 # Pieces whose tokens a task keeps; when there are more, it begins anew.
 KEPT_PIECES = 400_000
-# Characters of text in one batch of results.
-BATCH_CHARS = 1 << 22
+# Bytes of text, or tokens, in one batch of results.
+BATCH_SIZE = 1 << 22
 
 # Letters and numbers of Unicode versions after 16, which byte-level tokenizers still take for symbols.
 _LATER = (
@@ -202,12 +203,12 @@ def _loaded(vocabulary: str) -> BytePairs:
     return BytePairs(vocabulary)
 
 
-def _sliced(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` of about ``BATCH_CHARS`` each."""
+def _sliced(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose rows have sizes of about ``BATCH_SIZE`` in all; null is 0."""
     first = held = 0
-    for k, size in enumerate(sizes):
-        held += size
-        if held > BATCH_CHARS:
+    for k, size in enumerate(sizes.to_pylist()):
+        held += size or 0
+        if held > BATCH_SIZE:
             yield batch.slice(first, k + 1 - first)
             first, held = k + 1, 0
     if first < batch.num_rows:
@@ -228,7 +229,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: str) -> DataF
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _loaded(shared.value).encode
         for batch in batches:
-            for part in _sliced(batch, [len(t) if t else 0 for t in batch["text"].to_pylist()]):
+            for part in _sliced(batch, pc.binary_length(batch["text"])):
                 found = encode([text or "" for text in part["text"].to_pylist()])
                 ends = [0]
                 for f in found:
@@ -248,8 +249,10 @@ def decode_texts(spark: SparkSession, encoded: DataFrame, vocabulary: str) -> Da
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _loaded(shared.value).decode
         for batch in batches:
-            for part in _sliced(batch, [4 * len(ids) if ids.is_valid else 0 for ids in batch["ids"]]):
-                texts = pa.array([decode(ids or []) for ids in part["ids"].to_pylist()], pa.string())
+            for part in _sliced(batch, pc.list_value_length(batch["ids"])):
+                counts = pc.fill_null(pc.list_value_length(part["ids"]), 0).to_numpy(zero_copy_only=False)
+                ids, ends = part["ids"].flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum(counts).tolist()
+                texts = pa.array([decode(ids[low:high]) for low, high in zip([0, *ends], ends)], pa.string())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, ids array<int>, text string")
