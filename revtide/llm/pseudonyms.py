@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from revtide.llm.common import read
 
 ROUNDS = 8
-DEFAULT_KEY = "revtide"
+# The session setting that holds the key, so that it stays out of code and plans.
+KEY_SETTING = "spark.revtide.pseudonym.key"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 # Card and account numbers, phone numbers, IPv4 addresses, dates, bank accounts and long hexadecimal secrets.
@@ -33,14 +35,15 @@ NUMBERS = re.compile(
     r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w]|-\d)"
     r"|(?P<account>\d(?:[ -]?\d){12,18})(?![\w]|-\d)"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?![\w]|-\d)"
-    r"|(?P<secret>(?=[a-f]*\d)[0-9a-f]{32,})(?!\w))"
+    r"|(?P<secret>(?=[a-f]*\d)[0-9a-f]{32,}|(?=[A-F]*\d)[0-9A-F]{32,})(?!\w))"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
 )
 DIGIT = re.compile(r"\d")
 # Anchored on the @ sign: the part before it is found by looking back from there.
 MAIL_DOMAIN = re.compile(r"@(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
-MAIL_LOCAL = re.compile(r"[\w.+%-]+\Z")
-MAX_LOCAL = 64
+MAIL_CHARACTER = re.compile(r"[\w.+%-]")
+# Characters of a long mail name that are permuted as one number.
+NAME_PART = 64
 
 
 class Feistel:
@@ -89,7 +92,7 @@ def _filled(layout: str, symbols: str, of: Callable[[str], bool] = str.isdigit)
 class Pseudonyms:
     """Pseudonyms under one key; ``replace`` rewrites a text and counts what it changed."""
 
-    def __init__(self, key: str = DEFAULT_KEY):
+    def __init__(self, key: str):
         self.permute = Feistel(key)
         self.of = lru_cache(1 << 16)(self._of)
 
@@ -137,14 +140,16 @@ class Pseudonyms:
         if kind == "date":
             return self._date(text)
         if kind == "secret":
-            return f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
+            new = f"{self.permute(int(text, 16), 16 ** len(text), kind):0{len(text)}x}"
+            return new.upper() if text.isupper() else new
         if kind == "iban":
             compact = text.replace(" ", "")
             if not 15 <= len(compact) <= 34 or iban_check(compact[:2], compact[4:]) != int(compact[2:4]):
                 return None
             body = self._letters(compact[4:], kind + compact[:2])
             return _filled(text, f"{compact[:2]}{iban_check(compact[:2], body):02d}{body}", str.isalnum)
-        return self._letters(text, kind)
+        parts = range(0, len(text), NAME_PART)
+        return "".join(self._letters(text[k : k + NAME_PART], f"{kind}{k or ''}") for k in parts)
 
     def _date(self, text: str) -> str | None:
         iso = "-" in text
@@ -186,9 +191,11 @@ class Pseudonyms:
             spans += [(m.start(), m.end(), m.lastgroup) for m in NUMBERS.finditer(text, line, end)]
             digit = DIGIT.search(text, end)
         for at in MAIL_DOMAIN.finditer(text) if "@" in text else ():
-            floor = max(0, at.start() - MAX_LOCAL)
-            if local := MAIL_LOCAL.search(text[floor : at.start()]):
-                spans.append((floor + local.start(), at.start(), "mail"))
+            start = at.start()
+            while start and MAIL_CHARACTER.match(text, start - 1):
+                start -= 1
+            if start < at.start():
+                spans.append((start, at.start(), "mail"))
         apart, last = [], 0
         for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
             if start >= last:
@@ -197,15 +204,19 @@ class Pseudonyms:
         return apart
 
 
-def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """``doc_id, text, n_replaced``: every whole text of ``docs`` with pseudonyms.
+def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
+    """``doc_id, text, n_replaced``: every whole text of ``docs`` with pseudonyms under a secret ``key``.
 
+    Whoever has the key can undo the pseudonyms, so an empty one is an error.
     Invalid values (an impossible date, an address part over 255, a bank
     account with wrong check digits) stay as they are.  A null text stays null
     with 0 replaced; each input row gives one row and other columns are
     ignored.  Texts stream through in Arrow batches, without a shuffle.
     """
 
+    if not key:
+        raise ValueError(f"pseudonyms need a secret key, such as the session's {KEY_SETTING}")
+
     def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = Pseudonyms(key)
         for batch in batches:
@@ -218,6 +229,11 @@ def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rewritten, "doc_id long, text string, n_replaced long")
 
 
-def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``documents`` with personal numbers, dates and mail addresses replaced by stable pseudonyms."""
-    return pseudonymize(read(spark, base_dir, "documents"))
+def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """``documents`` with personal numbers, dates and mail addresses replaced by stable pseudonyms.
+
+    Without a ``key`` here or in the session's settings, one is drawn and
+    forgotten: values are then linked within this result, not with others.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return pseudonymize(read(spark, base_dir, "documents"), key)

@@ -56,7 +56,24 @@ def test_other_text_stays(text):
 def test_table_with_odd_rows(spark):
     rows = [(1, "call 555-123-4567", "x"), (2, "call 555-123-4567", None), (2, None, None), (None, "", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_replaced string")
-    got = [tuple(r) for r in pseudonymize(docs).collect()]
+    got = [tuple(r) for r in pseudonymize(docs, "test").collect()]
     assert len(got) == 4 and got[0][1] == got[1][1] != rows[0][1]
     assert got[2] == (2, None, 0) and got[3] == (None, "", 0)
-    assert pseudonymize(docs.limit(0)).count() == 0
+    assert pseudonymize(docs.limit(0), "test").count() == 0
+    with pytest.raises(ValueError):
+        pseudonymize(docs, "")
+
+
+@pytest.mark.parametrize("length", [80, 64, 200_000])
+def test_no_part_of_a_long_mail_name_stays(length):
+    name = ("jane.doe-" * (length // 9 + 1))[:length]  # made up
+    new, count = NAMES.replace(f"to {name}@mail.test now")
+    assert count == 1 and new.endswith("@mail.test now") and len(new) == length + 17
+    kept = sum(a == b for a, b in zip(new[3:], name) if a.isalpha())
+    assert kept < length / 5 + 8
+
+
+def test_secrets_in_upper_case():
+    secret = "0123456789ABCDEF" * 2  # made up
+    new, count = NAMES.replace(f"key={secret}")
+    assert count == 1 and secret not in new and re.fullmatch("key=[0-9A-F]{32}", new)
