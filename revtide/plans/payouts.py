@@ -1,14 +1,21 @@
-"""What sites earned: the statement that publishers are paid by."""
+"""What sites earned, the statement that publishers are paid by, and corrections of payouts after late writes."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.functions.columns import micros
 from revtide.operators.allocation import allocate
+from revtide.operators.feed import merge_cells, normalised_writes, reduce_writes
 from revtide.plans.common import CLEAN_URL_STATS_SQL, campaigns, split_input
-from revtide.plans.revenue import _SPLIT_SQL
+from revtide.plans.feed import MAX_BROADCAST_DATES, _cutoff_col, _merge_sql, default_cutoff
+from revtide.plans.revenue import _SPLIT_SQL, _split_sql
 from revtide.schema import CAMPAIGN_PREFIX, KEY
+from revtide.sources.tables import materialize, read_table, small_side
+from revtide.sources.url_stats import in_range, load_url_stats
 
 RANGE = ["range_start", "range_end"]
 
@@ -54,6 +61,40 @@ def current_statements(statements: DataFrame) -> DataFrame:
     return statements.join(F.broadcast(newest), [*RANGE, "settled_at"], "left_semi")
 
 
+def payout_corrections(spark: SparkSession, stored: DataFrame, writes: DataFrame, camp: DataFrame, settled: dt.datetime) -> DataFrame:
+    """Per (campaign name, url): what was ``paid`` with the writes up to ``settled``, what is ``due`` with all, and the difference.
+
+    Days are split on their own, so only those written to after ``settled``
+    are split twice; the others count for both sides.  A naive ``settled`` is UTC.
+    """
+    late = F.col("written_at") > _cutoff_col(settled)
+    dates = small_side(spark, writes.where(late).select("date").distinct(), "late-dates", MAX_BROADCAST_DATES)
+
+    def payments(stored: DataFrame, writes: DataFrame) -> DataFrame:
+        merged = merge_cells(load_url_stats(stored), reduce_writes(normalised_writes(writes)))[0]
+        merged = materialize(spark, merged.select(*KEY, "tags", "revs", "pi", "pif"), "merged")
+        split = allocate(spark, merged, camp, by=("date",))
+        return split.select("date", "url", F.explode("paid").alias("p")).select("date", "url", "p.name", "p.share")
+
+    nothing = F.lit(0.0)
+    now = payments(stored, writes).join(dates.withColumn("late", F.lit(True)), "date", "left")
+    now = now.select("name", "url", F.when(F.col("late"), nothing).otherwise(F.col("share")).alias("paid"), F.col("share").alias("due"))
+    then = payments(stored.join(dates, "date", "left_semi"), writes.where(~late).join(dates, "date", "left_semi"))
+    then = then.select("name", "url", F.col("share").alias("paid"), nothing.alias("due"))
+    sides = now.unionByName(then).groupBy("name", "url").agg(F.sum("paid").alias("paid"), F.sum("due").alias("due"))
+    return sides.withColumn("correction", micros(F.col("due") - F.col("paid")) / 1_000_000)
+
+
+def payout_corrections_job(spark: SparkSession, base_dir: str, start=None, end=None, settled: dt.datetime | None = None) -> DataFrame:
+    """What each campaign over- (negative) or underpaid each page in a range settled at a given time, before later writes.
+
+    ``settled`` defaults to 00:00 UTC after the latest day that the feed names.
+    """
+    stored, writes = (in_range(read_table(spark, base_dir, t), start, end) for t in ("url_stats", "stat_updates"))
+    at = default_cutoff(spark, base_dir) if settled is None else settled
+    return payout_corrections(spark, stored, writes, campaigns(spark, base_dir), at)
+
+
 # Reference SQL (DuckDB) for the tests, over every stored day; hosts are found by splitting.
 SITE_PAYOUT_SQL = (
     "WITH "
@@ -74,3 +115,25 @@ SELECT site, count(DISTINCT url) AS pages, count(*) AS page_days, sum(paid) AS c
 FROM rows GROUP BY site
 """
 )
+
+_PAYMENTS_SQL = (
+    _merge_sql().removeprefix("WITH ")
+    + """, scope AS (SELECT * FROM mclean),
+tot AS (SELECT date, tag, sum(w) AS total FROM (SELECT date, unnest(tags) AS tag, w FROM scope) GROUP BY ALL), """
+    + _split_sql("scope", "tot")
+    + "SELECT name, url, sum(v) AS payout FROM paid GROUP BY name, url"
+)
+
+# Settled after the latest day of the feed.
+PAYOUT_CORRECTIONS_SQL = (
+    """WITH due AS (WITH """
+    + _PAYMENTS_SQL
+    + """), paid AS (WITH stat_updates AS (
+  SELECT * FROM main.stat_updates
+  WHERE written_at <= (SELECT CAST(max(date) + INTERVAL 1 DAY AS TIMESTAMPTZ) FROM main.stat_updates)), """
+    + _PAYMENTS_SQL
+    + """)
+SELECT coalesce(d.name, p.name) AS name, coalesce(d.url, p.url) AS url, coalesce(p.payout, 0.0) AS paid, coalesce(d.payout, 0.0) AS due,
+       floor((coalesce(d.payout, 0.0) - coalesce(p.payout, 0.0)) * 1000000 + 0.5) / 1000000 AS correction
+FROM due d FULL JOIN paid p ON p.name = d.name AND p.url = d.url"""
+)
