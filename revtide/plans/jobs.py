@@ -26,15 +26,18 @@ from revtide.functions.columns import micros
 from revtide.operators import feed as feed_ops
 from revtide.operators.allocation import allocate, compat_rev
 from revtide.operators.tags import tag_totals
+from revtide.plans.archiving import moved_days
 from revtide.plans.common import as_date, next_day
 from revtide.plans.copy import conflicting_rows, copy_any_table, key_summary, semi_join
 from revtide.plans.enrich import enrich, fetch_replies, latest_outcomes
 from revtide.plans.gaps import missing_rows
 from revtide.plans.history import dated_states, deciding_writes, stat_history
-from revtide.plans.payouts import RANGE, site_payouts
+from revtide.plans.payouts import RANGE, payout_corrections, site_payouts, utc_stamp
+from revtide.plans.retag import chosen_spellings, filled_tags, respelled_campaigns, respelled_rows
 from revtide.plans.revenue import MissingTotalsError
+from revtide.plans.stored_revenue import REVENUE_COLUMNS, without_stale_entries
 from revtide.session import scratch_scope
-from revtide.schema import KEY, SHARE_RESPONSES, VALUE_COLUMNS
+from revtide.schema import KEY, SHARE_RESPONSES, URL_STATS, VALUE_COLUMNS
 from revtide.sources.tables import TableStore, materialize, small_side
 from revtide.sources.upsert import carry_columns, upsert_columns, upsert_rows
 from revtide.sources.url_stats import in_range, load_url_stats, quarantined_rows, split_versions, validate
@@ -104,6 +107,15 @@ def _store_upsert(store, target, updates, columns, start=None, end=None):
     return store.replace_days(target, rows)
 
 
+def _store_changed(store, target, updates, columns):
+    """Upsert ``columns`` of ``updates`` into ``target``; of a table kept by day, only days with updates are rewritten."""
+    held = store.read(target)
+    if store.is_by_day(target):
+        dates = small_side(store.spark, updates.select("date").distinct(), "changed-dates", MAX_BROADCAST_DATES)
+        held = held.join(dates, "date", "left_semi")
+    return store.replace_days(target, upsert_columns(held, updates, KEY, columns))
+
+
 @_scoped
 def run_daily_revenue(
     spark: SparkSession, store: TableStore, day, table: str = "url_stats", campaigns: str = "campaigns", output: str | None = None
@@ -381,6 +393,105 @@ def run_site_payout(
     return {"table": target, "sites": due.count()}
 
 
+def corrections_table(start, end, settled: dt.datetime) -> str:
+    """Name of the table that holds the corrections of ``[start, end)`` as settled at one time."""
+    return f"payout_corrections/{as_date(start)}_{as_date(end)}_{utc_stamp(settled)}"
+
+
+@_scoped
+def run_payout_corrections(
+    spark: SparkSession, store: TableStore, start, end, settled: dt.datetime,
+    table: str = "url_stats", feed: str = "stat_updates", campaigns: str = "campaigns",
+) -> dict:
+    """Store what campaigns over- or underpaid in a settled range; a rerun replaces the corrections of its range and time only."""
+    stored, writes = (in_range(store.read(t), start, end) for t in (table, feed))
+    found = payout_corrections(spark, stored, writes, store.read(campaigns), settled)
+    target = corrections_table(start, end, settled)
+    return {"table": target, "version": store.write(target, found)}
+
+
+@_scoped
+def run_publish_revenue(
+    spark: SparkSession, store: TableStore, start, end, output: str, table: str = "url_stats", campaigns: str = "campaigns"
+) -> dict:
+    """Split budgets over ``[start, end)`` of ``table`` and upsert the revenue into ``output``, which is made if absent.
+
+    Keys for which either table holds different rows are quarantined and keep what they have.
+    """
+    if output == table:
+        raise ValueError(f"{table!r} can't be its own output; run_range_revenue stores revenue in place")
+    if not store.exists(output):
+        store.write(output, spark.createDataFrame([], URL_STATS))
+    raw, loaded = _load(spark, store, table, start, end)
+    raw_out, held = _load(spark, store, output, start, end)
+    split = allocate(spark, loaded.rows, store.read(campaigns), by=("date",)).withColumn("rev_micros", micros("rev"))
+    split = split.select(*KEY, *REVENUE_COLUMNS).join(held.conflict_keys, KEY, "left_anti")
+    q = _quarantine(store, table, raw, loaded, start, end) + _quarantine(store, output, raw_out, held, start, end)
+    return {"table": output, "version": _store_upsert(store, output, split, REVENUE_COLUMNS, start, end), "quarantined": q}
+
+
+@_scoped
+def run_clear_stale_revenue(
+    spark: SparkSession, store: TableStore, start, end, table: str = "url_stats", campaigns: str = "campaigns"
+) -> dict:
+    """Remove campaign revenue that no campaign pays any more from ``[start, end)``; ``rev`` and a stored ``rev_micros`` follow."""
+    _, loaded = _load(spark, store, table, start, end)
+    cleared = without_stale_entries(spark, loaded.rows, store.read(campaigns)).withColumn("rev_micros", micros("rev"))
+    cleared = materialize(spark, cleared, "cleared")
+    columns = [c for c in REVENUE_COLUMNS if c != "rev_micros" or c in store.read(table).columns]
+    return {"table": table, "version": _store_changed(store, table, cleared, columns), "rows": cleared.count()}
+
+
+@_scoped
+def run_fill_missing_tags(spark: SparkSession, store: TableStore, start, end, table: str = "url_stats") -> dict:
+    """Give untagged page-days of ``[start, end)`` the tags of the same page's nearest tagged day."""
+    _, loaded = _load(spark, store, table)
+    filled = materialize(spark, in_range(filled_tags(loaded.rows), start, end), "filled-tags")
+    return {"table": table, "version": _store_changed(store, table, filled, ["tags"]), "rows": filled.count()}
+
+
+@_scoped
+def run_unify_tag_spellings(spark: SparkSession, store: TableStore, table: str = "url_stats", campaigns: str = "campaigns") -> dict:
+    """Rewrite each tag to its chosen spelling.
+
+    Campaigns stay as they are; those whose tag is now spelled otherwise are
+    listed in ``<campaigns>_respelled``, as they no longer reach their pages.
+    """
+    _, loaded = _load(spark, store, table)
+    chosen = materialize(spark, chosen_spellings(loaded.rows), "chosen-spellings")
+    changed = materialize(spark, respelled_rows(spark, loaded.rows, chosen), "respelled")
+    store.write(f"{campaigns}_respelled", respelled_campaigns(store.read(campaigns), chosen))
+    n = store.read(f"{campaigns}_respelled").count()
+    return {"table": table, "version": _store_changed(store, table, changed, ["tags"]), "rows": changed.count(), "campaigns": n}
+
+
+@_scoped
+def run_archive_old_days(
+    spark: SparkSession, store: TableStore, cutoff, table: str = "url_stats", archive: str = "stats_archive"
+) -> dict:
+    """Move the days before ``cutoff`` from ``table`` into ``archive``, by key and with every column.
+
+    The archive is complete before anything leaves ``table``.  A run stopped
+    in between leaves rows in both, and the next one moves them again.  Rows
+    of conflicting keys stay, and are quarantined.
+    """
+    raw, loaded = _load(spark, store, table, end=cutoff)
+    moved = materialize(spark, carry_columns(loaded.rows, raw, KEY), "moved")
+    q = _quarantine(store, table, raw, loaded, end=cutoff)
+    held = store.read(archive) if store.exists(archive) else moved.limit(0)
+    for field in moved.schema:
+        if field.name not in held.columns:
+            held = held.withColumn(field.name, F.lit(None).cast(field.dataType))
+    store.replace_days(archive, upsert_rows(held, moved, KEY, scope=_scope(end=cutoff), scoped_only=store.is_by_day(archive)))
+    left, emptied = store.read(table), []
+    if store.is_by_day(table):
+        left = in_range(left, end=cutoff)
+        emptied = [r["date"] for r in moved.select("date").distinct().collect()]  # no more than the calendar has
+    version = store.replace_days(table, left.join(moved.select(*KEY), KEY, "left_anti"), emptied)
+    days = moved_days(loaded.per_key).agg(F.sum("moved_rows"), F.sum("repeated_rows"), F.sum("kept_rows")).first()
+    return {"table": table, "version": version, "quarantined": q} | dict(zip(("moved", "repeated", "kept"), (n or 0 for n in days)))
+
+
 @_scoped
 def run_load_url_stats(spark: SparkSession, store: TableStore, table: str = "url_stats", target: str | None = None) -> dict:
     """Write the clean statistics (one row per key) and quarantine every row of a conflicting key."""

@@ -85,6 +85,11 @@ def payout_corrections(spark: SparkSession, stored: DataFrame, writes: DataFrame
     return sides.withColumn("correction", micros(F.col("due") - F.col("paid")) / 1_000_000)
 
 
+def utc_stamp(at: dt.datetime) -> str:
+    """A time as part of a table's name; a naive one is UTC."""
+    return (at if at.tzinfo is None else at.astimezone(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S.%f")
+
+
 def payout_corrections_job(spark: SparkSession, base_dir: str, start=None, end=None, settled: dt.datetime | None = None) -> DataFrame:
     """What each campaign over- (negative) or underpaid each page in a range settled at a given time, before later writes.
 

@@ -127,9 +127,10 @@ class TableStore:
             stream.close()
         return T.StructType.fromJson(json.loads(text))
 
-    def replace_days(self, name: str, rows: DataFrame) -> str:
+    def replace_days(self, name: str, rows: DataFrame, emptied: Sequence = ()) -> str:
         """Write ``rows`` as the new content of every day they cover; other days stay as they are.
 
+        Days in ``emptied`` that no row falls on hold nothing from then on.
         ``rows`` must hold every row of each day they touch; the first call
         for a table that isn't kept by day yet must hold the whole table.
         Columns of the stored table that ``rows`` lack are null in the new
@@ -142,6 +143,9 @@ class TableStore:
                     rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
         path = f"{self.root}/{name}/{DAY_VERSION_PREFIX}{_stamp()}"
         rows.write.mode("errorifexists").partitionBy("date").parquet(path)
+        for day in emptied:
+            fs, folder = _hadoop_path(self.spark, f"{path}/date={day}")
+            fs.mkdirs(folder)
         fs, unfinished = _hadoop_path(self.spark, f"{path}/{SCHEMA_FILE}.unfinished")
         out = fs.create(unfinished, False)
         out.write(bytearray(rows.schema.json(), "utf-8"))
