@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.plans.common import CLEAN_URL_STATS_SQL, stats
+from revtide.plans.common import CLEAN_URL_STATS_SQL, split_input, stats
 from revtide.schema import KEY, SHARES_COUNTER, VALUE_COLUMNS
 from revtide.sources.tables import read_table
 from revtide.sources.url_stats import comparable, normalise_url_stats
@@ -174,6 +174,4 @@ def url_variants_of(rows: DataFrame) -> DataFrame:
 
 def url_variants(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Pages whose traffic is split across spellings of their address (case, scheme, ``/``, query)."""
-    from revtide.sources.url_stats import in_range
-
-    return url_variants_of(in_range(stats(spark, base_dir).rows, start, end))
+    return url_variants_of(split_input(spark, base_dir, start, end, columns=("url", "pi")))
