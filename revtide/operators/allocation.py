@@ -115,10 +115,11 @@ def match_period_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -
 
 
 def match_tag_offers(rows: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same from offers by period and tag, for rows that are unique by key."""
-    tags = rows.select(*KEY, F.explode("tags").alias("tag"))
-    found = tags.join(offers, [*by, "tag"]).groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_list("offers"))).alias("matched"))
-    return rows.join(found, KEY, "left").withColumn("matched", F.coalesce("matched", _no_offers()))
+    """The same from offers by period and tag, for rows that are unique by key and period."""
+    key = list(dict.fromkeys([*KEY, *by]))
+    tags = rows.select(*key, F.explode("tags").alias("tag"))
+    found = tags.join(offers, [*by, "tag"]).groupBy(*key).agg(F.array_sort(F.flatten(F.collect_list("offers"))).alias("matched"))
+    return rows.join(found, key, "left").withColumn("matched", F.coalesce("matched", _no_offers()))
 
 
 def _no_offers() -> Column:

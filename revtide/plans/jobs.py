@@ -21,6 +21,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revtide.functions.columns import micros
 from revtide.operators import feed as feed_ops
@@ -81,15 +82,21 @@ def _load(spark: SparkSession, store: TableStore, table: str, start=None, end=No
 
 
 def _set_aside(store: TableStore, name: str, rows: DataFrame, start=None, end=None) -> int:
-    """Make ``rows`` what table ``name`` holds for ``[start, end)``; its other dates stay."""
+    """Make ``rows`` what table ``name`` holds for ``[start, end)``; its other dates stay.
+
+    Rows with a date are kept by day, so a run writes only the days of its range.
+    """
     new = materialize(store.spark, rows, f"{name}-rows")
-    n = new.count()
-    if store.exists(name):
-        held = store.read(name)
-        inside = F.coalesce(_scope(start, end), F.lit(False))
-        store.write(name, held.where(~inside).unionByName(new, allowMissingColumns=True))
-    elif n:
-        store.write(name, new)
+    n, inside = new.count(), F.coalesce(_scope(start, end), F.lit(False))
+    if store.is_by_day(name):
+        held = store.read(name).where(inside).select("date").distinct().collect()  # no more than the calendar has
+        if n or held:
+            store.replace_days(name, new, [r["date"] for r in held])
+    elif n or store.exists(name):
+        if store.exists(name):
+            new = store.read(name).where(~inside).unionByName(new, allowMissingColumns=True)
+        dated = T.StructField("date", T.DateType()) in new.schema.fields
+        (store.replace_days if dated else store.write)(name, new)
     return n
 
 
@@ -185,12 +192,11 @@ def run_save_tag_totals(spark: SparkSession, store: TableStore, start, end, tabl
     ``tag_totals`` holds totals supplied from outside, so the computed ones go to a table of their own.
     """
     _, loaded = _load(spark, store, table, start, end)
-    new = tag_totals(loaded.rows, by=("date",)).select("tag", "date", "pi")
+    totals = tag_totals(loaded.rows, by=("date",)).select("tag", "date", "pi")
     if store.exists(target):
-        merged = upsert_rows(store.read(target).select("tag", "date", "pi"), new, ["tag", "date"])
-    else:
-        merged = new
-    return {"table": target, "version": store.write(target, merged)}
+        held = store.read(target).select("tag", "date", "pi")
+        totals = upsert_rows(held, totals, ["tag", "date"], scope=_scope(start, end), scoped_only=store.is_by_day(target))
+    return {"table": target, "version": store.replace_days(target, totals)}
 
 
 @_scoped

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,6 +208,17 @@ def test_quarantine_keeps_other_days_and_clears_mended_ones(spark, tmp_path):
     store.replace_days("url_stats", spark.createDataFrame([_stat("u", D2, 2)], STAT_COLUMNS))
     jobs.run_daily_revenue(spark, store, D2)
     assert {r["date"] for r in store.read("url_stats_quarantine").collect()} == {D1}
+    # only the day of the run was written
+    assert [p.name for p in Path(store.location("url_stats_quarantine")).glob("date=*")] == [f"date={D2}"]
+
+
+def test_totals_of_other_days_are_not_written_again(spark, tmp_path):
+    store = _small_store(spark, tmp_path, [_stat("u", D1), _stat("u", D2)])
+    jobs.run_save_tag_totals(spark, store, D1, dt.date(2025, 1, 3))
+    store.replace_days("url_stats", spark.createDataFrame([_stat("u", D1, 7), _stat("u", D2, 7)], STAT_COLUMNS))
+    version = jobs.run_save_tag_totals(spark, store, D2, dt.date(2025, 1, 3))["version"]
+    assert {r["date"]: r["pi"] for r in store.read("computed_tag_totals").collect()} == {D1: 10.0, D2: 7.0}
+    assert [r["date"] for r in spark.read.parquet(version).collect()] == [D2]
 
 
 def test_unfinished_version_is_not_read(spark, tmp_path):
