@@ -49,24 +49,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """The document with the least ``doc_id`` of each near-duplicate group; repeated rows stay once."""
     groups = near_duplicate_groups(spark, docs)
     chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_key")
-    return _rows(docs, chosen, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    return _unpacked(_rows(docs, chosen, "left_semi").dropDuplicates(["doc_id", "text_key"]), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     found = benchmark_overlap(spark, docs, read(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return _rows(docs, found.select("doc_id", "text_key"), "left_anti").select(docs.columns)
+    return _unpacked(_rows(docs, found.select("doc_id", "text_key"), "left_anti"), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, each once, with ``copies``: how often."""
+    """The documents that the mix takes, each once, with ``copies``: how often (in place of a column of that name)."""
     thresholds = source_thresholds(spark, word_sizes(docs))
+    docs = docs.drop("copies")
     mixed = with_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), thresholds)
     return mixed.where("copies > 0").select("row.*", "copies")
 
 
 def _rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return join_rows(docs.withColumn("text_key", F.xxhash64("text")), keys, how)
+    """Packed rows of ``docs`` with ``text_key``, joined to ``keys``."""
+    return join_rows(_packed(docs).withColumn("text_key", F.xxhash64("text")), keys, how)
 
 
 STAGES = [

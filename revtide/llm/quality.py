@@ -173,8 +173,9 @@ def distribution_quality(
     """Counts, distances and verdict for every whole text of ``docs`` (``doc_id, text, lang``).
 
     ``class_distance`` and ``word_distance`` are those to the nearest of the
-    references, one for each language in
-    ``COMMON_WORDS``; the ``lang`` of the document judged plays no part.
+    references, one for each language in ``COMMON_WORDS``.  A document whose
+    ``lang`` names another language (or code) has no reference: it keeps its
+    distances but only the base rules judge it.  One without ``lang`` is judged.
     ``base_failed`` marks texts of under 50 words or mostly repetition.  A text
     shorter than the minimum length of a histogram isn't judged by it.  Null
     and empty texts have no words and fail.  One row per input row.
@@ -193,11 +194,12 @@ def distribution_quality(
             failed = (n < 50) | (100 * batch["n_repeat_words"].to_numpy() > 50 * n)
             odd = (n >= MIN_WORDS_FOR_CLASSES) & (nearest[0] > max_class_distance)
             odd |= (n >= MIN_WORDS_FOR_COMMON) & (nearest[1] > max_word_distance)
+            odd &= np.array([lang is None or lang in COMMON_WORDS for lang in batch["lang"].to_pylist()], bool)
             columns = [batch[c] for c in ("doc_id", *COUNTS)] + [pa.array(x) for x in (failed, ~failed & ~odd, *nearest)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "kept", "class_distance", "word_distance"])
 
     out = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS)])
-    return profiles.drop("lang").mapInArrow(
+    return profiles.mapInArrow(
         judged, out + ", base_failed boolean, kept boolean, class_distance double, word_distance double"
     )
 

@@ -70,11 +70,14 @@ def with_copies(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     Every document of a source is taken as often as the target holds the
     source whole, and those below the threshold once more.  Rows that repeat a
-    ``doc_id`` are taken together; an empty table gives no rows.
+    ``doc_id`` are taken together; an empty table gives no rows.  Columns of
+    ``docs`` that have one of the three names are replaced, all others stay.
     """
-    joined = docs.join(thresholds, F.col("source").eqNullSafe(F.col("mixed_source")))
+    added = ("source_size", "target", "copies")
+    own = F.struct(*[c for c in docs.columns if c.lower() not in added]).alias("own")
+    joined = docs.select("doc_id", "source", own).join(thresholds, F.col("source").eqNullSafe(F.col("mixed_source")))
     copies = F.col("whole") + (_place() < F.col("below")).cast("long")
-    return joined.withColumn("copies", copies).drop("mixed_source", "whole", "below")
+    return joined.withColumn("copies", copies).select("own.*", *added)
 
 
 def _refined(sizes: DataFrame, bounds: DataFrame, level: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -72,3 +73,31 @@ def test_neighbours_whose_sketches_differ_in_the_sign_bit():
     batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], near.FOREST)
     found = [(r["a"], r["b"]) for out in near._neighbours(0.75, False)(iter([batch])) for r in out.to_pylist()]
     assert found == [(10, 11)]
+
+
+@pytest.mark.parametrize("shared", [140, 160, 180])
+def test_candidates_in_a_crowded_region(shared):
+    """Pairs 0.86 alike stay connected among 2,000 texts that share most of one template but are less alike."""
+    rng = np.random.default_rng(1)
+
+    def fresh(n):
+        return rng.integers(0, 1 << 63, n, dtype=np.uint64)
+
+    template, n, pairs = fresh(200), 2000, 200
+    sets = [np.concatenate([rng.permutation(template)[:shared], fresh(200 - shared)]) for _ in range(n)]
+    sets += [np.concatenate([rng.permutation(s)[15:], fresh(15)]) for s in sets[:pairs]]
+    least = [((s[:, None] * near._MULTIPLIERS) >> np.uint64(32)).min(axis=0).astype(">u4").tobytes() for s in sets]
+    classes = pa.RecordBatch.from_arrays([pa.array(range(len(sets)), pa.int64()), pa.array(least)], ["doc_id", "signature"])
+    forest = pa.Table.from_batches(near._forest(iter([classes]))).sort_by([(c, "ascending") for c in ("prefix", "deeper", "a")])
+    root = list(range(len(sets)))
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for batch in near._neighbours(0.79, False)(iter(forest.combine_chunks().to_batches())):
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            a, b = sorted((find(a), find(b)))
+            root[b] = a
+    assert all(find(k) == find(n + k) for k in range(pairs))

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -17,14 +19,15 @@ def test_stages_take_effect(spark, scratch):
     rows += [(400 + k, text(rng) + "\n" + line, "en", "s1", 0) for k in range(6)]
     rows += [(500, text(rng) + " " + passage, "en", "s0", 0), (501, None, None, None, None), (502, "", "en", None, 0), (5, rows[5][1], "en", "s1", 5)]
     columns = "doc_id long, text string, lang string, source string, score long"
-    docs = spark.createDataFrame(rows, columns)
+    # Columns named like those that the stages work with.
+    docs = spark.createDataFrame(rows, columns).withColumns({"text_key": F.lit("own"), "target": F.lit("own"), "copies": F.lit(0)})
     spark.createDataFrame([("1", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([(k, 0, 1) for k in range(50)], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
     kept = {}
     for k, (name, stage) in enumerate(pipeline.STAGES):
         docs.write.parquet(f"{scratch}/{k}")
         docs = stage(spark, spark.read.parquet(f"{scratch}/{k}"), scratch)
-        assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "score"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "score", "text_key", "target", "copies"]
         kept[name] = {}
         for row in docs.collect():
             kept[name].setdefault(row["doc_id"], []).append(row)
@@ -34,3 +37,4 @@ def test_stages_take_effect(spark, scratch):
     assert not {300, 301, 302, 303, 304} & set(near) and len(near) == 309 and len(near[5]) == 1
     assert set(near) - set(kept["benchmark decontamination"]) == {500}
     assert all(1 <= r[0]["copies"] <= 3 for r in kept["source mix"].values())
+    assert {(row["text_key"], row["target"]) for rows in kept["source mix"].values() for row in rows} == {("own", "own")}

@@ -64,3 +64,12 @@ def test_distance_is_a_metric_on_shares():
 
 def test_empty_table(spark):
     assert quality.distribution_quality(spark, spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_only_base_rules_judge_other_languages(spark):
+    rng = random.Random(3)
+    letters = "абвгдежзиклмнопрстуфхцчшщыэюя"
+    text = " ".join("".join(rng.choices(letters, k=5)) for _ in range(80))
+    rows = [(k, prose(rng, 200), "en") for k in range(20)] + [(20, text, "ru"), (21, text, "en"), (22, text, None), (23, "да " * 80, "ru")]
+    out = quality.distribution_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r["kept"] for r in out.where("doc_id >= 20").orderBy("doc_id").collect()] == [True, False, False, False]

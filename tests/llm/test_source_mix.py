@@ -49,3 +49,10 @@ def test_odd_rows(spark):
     assert sorted(r["size"] for r in sizes.collect()) == [0, 0, 2]
     assert with_copies(sizes, source_thresholds(spark, sizes)).count() == 3
     assert with_copies(sizes.limit(0), source_thresholds(spark, sizes.limit(0))).count() == 0
+
+
+def test_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "s", 5, "own", "own", 0)], "doc_id long, source string, size long, whole string, below string, copies int")
+    mixed = with_copies(docs, source_thresholds(spark, docs))
+    assert mixed.columns == ["doc_id", "source", "size", "whole", "below", "source_size", "target", "copies"]
+    assert tuple(mixed.first()) == (1, "s", 5, "own", "own", 5, 5.0, 1)
